@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 # space, tab, carriage return and line feed.
 ASCII_SPACE = " \t\r\n"
 
+# Patterns end in \z, not $: on the JVM $ also matches before a final CR
+# or LF, which would let '12\n' pass as an integer.
+
 # Optional sign followed by ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# Optional sign, digits with an optional fraction ('5.', '.5' too) and an
-# optional exponent.  No NaN, Infinity, hex or digit separators.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits with an optional fraction ('5.',
+# '.5' too) and an optional exponent.  No NaN, Infinity, hex or digit
+# separators.
+DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = "^" + DECIMAL + r"\z"
 
 _INTEGER_TYPES = {"int": "int", "bigint": "bigint", "long": "bigint"}
 
@@ -48,10 +53,24 @@ def integer_text(col: Column, type_name: str = "bigint", chars: str = ASCII_SPAC
     return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast(spark_type))
 
 
+def decimal_double(trimmed: Column) -> Column:
+    """An already trimmed decimal number as a double; null when it is not
+    spelled as a plain decimal number (no NaN, Infinity or hex)."""
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+
+
+def is_finite(value: Column) -> Column:
+    """True for a non-null double that is neither NaN nor infinite."""
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+
+
 def finite_double(col: Column, chars: str = ASCII_SPACE) -> Column:
     """``col`` as a finite double, or null when it is not a plain decimal
-    number or overflows to infinity."""
-    trimmed = trim_chars(col, chars)
-    value = trimmed.try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(trimmed.rlike(DECIMAL_PATTERN) & finite, value)
+    number or overflows to infinity.
+
+    This nests the trimmed value several times; when the result feeds
+    further arithmetic, stage ``trim_chars``, ``decimal_double`` and
+    ``is_finite`` as separate projections instead.
+    """
+    value = decimal_double(trim_chars(col, chars))
+    return F.when(is_finite(value), value)

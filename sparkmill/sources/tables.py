@@ -97,3 +97,45 @@ def commit_version(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
+
+
+def write_small_json(spark: SparkSession, path: str, payload) -> None:
+    """Write a small JSON document (driver-side state such as k centroids)
+    to ``path`` on the shared file system.
+
+    The text goes to a hidden temporary name first and is renamed into
+    place, so a reader never sees half a file.
+    """
+    import json
+
+    fs, target, jvm = _fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), "." + target.getName() + "." + uuid.uuid4().hex[:8])
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(json.dumps(payload).encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not publish {path}")
+
+
+def read_small_json(spark: SparkSession, path: str):
+    """Read a document written by ``write_small_json``."""
+    import json
+
+    fs, target, jvm = _fs(spark, path)
+    stream = fs.open(target)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = "\n".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of the folder ``path`` (empty if it is missing)."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
