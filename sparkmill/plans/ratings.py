@@ -23,7 +23,8 @@ from sparkmill.operators import recommend
 from sparkmill.operators.evaluation import mean_absolute_error
 from sparkmill.operators.relational import top_k, value_counts
 from sparkmill.session import new_run_dir
-from sparkmill.sources.tables import commit_version, load_table
+from sparkmill.sources.csv import read_csv
+from sparkmill.sources.tables import commit_version, latest_version, load_table
 
 KEY = ["user_id", "movie_id"]
 SPLIT_SEED = 10
@@ -244,6 +245,78 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return per.select("movie_id", "n_rows", F.least(F.col("est"), F.col("n_rows")).cast("double").alias("n_users"))
 
 
+def merge_latest(target: DataFrame, batch_current: DataFrame) -> DataFrame:
+    """``user_id, movie_id, rating, rated_at, old_rating, changed``: the
+    merge of one batch's latest rows into the current-ratings ``target``.
+
+    A pair's row is replaced only by a later ``rated_at`` or, at the same
+    time, a higher rating; late rows never overwrite newer ones.  The
+    target is joined only with the pairs in the batch.
+    """
+    b = batch_current.select(*KEY, F.struct("rated_at", "rating").alias("new"))
+    t = target.select(*KEY, F.struct("rated_at", "rating").alias("old"))
+    touched = b.join(t, KEY, "left")
+    best = F.when(F.col("old").isNull() | (F.col("new") > F.col("old")), F.col("new")).otherwise(F.col("old"))
+    merged = touched.select(*KEY, best.alias("cur"), "old")
+    return merged.select(
+        *KEY,
+        F.col("cur.rating").alias("rating"),
+        F.col("cur.rated_at").alias("rated_at"),
+        F.col("old.rating").alias("old_rating"),
+        (F.col("old").isNull() | (F.col("cur") != F.col("old"))).alias("changed"),
+    )
+
+
+def apply_merge(target: DataFrame, merged: DataFrame) -> DataFrame:
+    """The target with the changed pairs of ``merged`` replaced or added."""
+    changed = merged.filter("changed").select(*KEY, "rating", "rated_at")
+    kept = target.join(changed.select(*KEY), KEY, "left_anti")
+    return kept.unionByName(changed)
+
+
+def upsert_ratings(spark: SparkSession, target_path: str, batch_raw: DataFrame) -> DataFrame:
+    """Merge a batch of raw ratings into the current-ratings table at
+    ``target_path`` (a versioned table) and commit the result as its next
+    version.
+
+    Returns every merged pair with ``action``: ``inserted`` (new pair),
+    ``updated`` (the batch replaced the pair's row) or ``kept``.  Invalid
+    batch rows change nothing, and when no pair changes no version is
+    written, so a rerun of the same batch leaves the table as it was.
+    """
+    latest = latest_version(spark, target_path)
+    if latest is None:
+        before = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
+        version = 0
+    else:
+        version, folder = latest
+        before = spark.read.parquet(folder).select(*KEY, "rating", "rated_at")
+    batch_current = current_ratings(batch_raw).select(*KEY, "rating", "rated_at")
+    merged = merge_latest(before, batch_current).filter("changed").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        after = apply_merge(before, merged)
+        if merged.limit(1).count() > 0:
+            after = spark.read.parquet(commit_version(after.sortWithinPartitions(*KEY), target_path, version + 1))
+        flags = merged.select(*KEY, F.col("old_rating").isNull().alias("is_new"), F.lit(True).alias("changed"))
+        tagged = after.join(flags, KEY, "left")
+        action = F.when(F.col("changed") & F.col("is_new"), "inserted").when(F.col("changed"), "updated")
+        result = tagged.select(*KEY, "rating", "rated_at", action.otherwise("kept").alias("action"))
+        # The old snapshot is immutable, so the frame stays correct when it is
+        # recomputed after the cache is released.
+        return result
+    finally:
+        merged.unpersist()
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``movie_id, rating, user_id`` from headed ratings CSV at ``path``,
+    with types inferred from the values; ids widen to 64 bits."""
+    df = read_csv(spark, path, header=True)
+    return df.select(
+        F.col("movie_id").cast("bigint"), F.col("rating").cast("int"), F.col("user_id").cast("bigint")
+    )
+
+
 # --- key-hash splits -------------------------------------------------------
 
 

@@ -139,3 +139,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def read_as_of(spark: SparkSession, path: str, version: int, schema: str) -> DataFrame:
+    """The newest committed snapshot with number ``<= version`` (an empty
+    frame of ``schema`` if there is none).
+
+    A replayed step reads the same input it read the first time, even if
+    it had already committed its own output before a failure.
+    """
+    versions = [v for v in committed_versions(spark, path) if v <= version]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(committed_versions(spark, path)[max(versions)])
+
+
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An append-only table: the union of all committed parts, one folder
+    per part number (a part committed twice is read once)."""
+    folders = list(committed_versions(spark, path).values())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
