@@ -108,6 +108,20 @@ def kmeans_step(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
     return out.select("cluster_id", "x", "y", "n", shift.alias("shift")).orderBy("cluster_id")
 
 
+def cache_points(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """``x, y`` of the points, spread over at least one partition per core
+    and persisted (memory, then disk) for repeated passes.
+
+    A lost executor's blocks are recomputed from the scan, so the cache
+    needs no checkpoint.
+    """
+    coords = points.select(F.col(x).alias("x"), F.col(y).alias("y"))
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if coords.rdd.getNumPartitions() < parallelism:
+        coords = coords.repartition(parallelism)
+    return coords.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class KMeansResult:
     centroids: list[Centroid]
@@ -160,11 +174,8 @@ def kmeans_fit(
             done = saved["pass"]
             converged = saved["converged"]
             shift_sum = saved["shift"]
-    coords = points.select(F.col(x).alias("x"), F.col(y).alias("y"))
-    parallelism = spark.sparkContext.defaultParallelism
-    if coords.rdd.getNumPartitions() < parallelism:
-        coords = coords.repartition(parallelism)
-    cached = coords.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not points.is_cached
+    cached = cache_points(points, x, y) if owned else points.select(F.col(x).alias("x"), F.col(y).alias("y"))
     try:
         while not converged and done < max_iter:
             rows = _pass_sums(cached, centroids).collect()
@@ -197,7 +208,8 @@ def kmeans_fit(
                 }
                 write_small_json(spark, f"{state_dir}/pass-{done:08d}.json", state)
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
     return KMeansResult(centroids, sizes, done, converged, shift_sum)
 
 
