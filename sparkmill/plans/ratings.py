@@ -286,7 +286,8 @@ def upsert_ratings(spark: SparkSession, target_path: str, batch_raw: DataFrame)
     """
     latest = latest_version(spark, target_path)
     if latest is None:
-        before = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating int, rated_at timestamp")
+        rated_at_type = batch_raw.schema["rated_at"].dataType.simpleString()
+        before = spark.createDataFrame([], f"user_id bigint, movie_id bigint, rating int, rated_at {rated_at_type}")
         version = 0
     else:
         version, folder = latest

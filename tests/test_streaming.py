@@ -18,16 +18,21 @@ def _arrive(df, source, order, n_files, mode):
     df.repartitionByRange(n_files, *order).sortWithinPartitions(*order).write.mode(mode).parquet(source)
 
 
-def _run_twice(spark, scratch, data_dir, table, order, split_col, job):
-    """Deliver the table in two arrivals; run the job after each one with
-    the same checkpoint, as a stop and restart."""
+def _run_twice(spark, scratch, data_dir, table, order, split_col, job, newest_first=False):
+    """Deliver the table in two arrivals split at the middle of
+    ``split_col``; run the job after each one with the same checkpoint, as
+    a stop and restart.  ``newest_first`` delivers the upper half first."""
     df = spark.read.parquet(f"{data_dir}/{table}.parquet")
     base = os.path.join(scratch, f"stream-{uuid.uuid4().hex[:8]}")
     paths = jobs.StreamPaths(base + "/source", base + "/checkpoint", base + "/out")
-    cut = df.approxQuantile(split_col, [0.5], 0.0)[0]
-    _arrive(df.filter(F.col(split_col) < cut), paths.source, order, 3, "errorifexists")
+    low, high = df.agg(F.min(split_col), F.max(split_col)).collect()[0]
+    cut = low + (high - low) / 2
+    first = F.col(split_col) < F.lit(cut)
+    if newest_first:
+        first = ~first
+    _arrive(df.filter(first), paths.source, order, 3, "errorifexists")
     job(spark, paths, df.schema)
-    _arrive(df.filter(~(F.col(split_col) < cut)), paths.source, order, 3, "append")
+    _arrive(df.filter(~first), paths.source, order, 3, "append")
     return job(spark, paths, df.schema), paths
 
 
@@ -55,7 +60,7 @@ def test_restart_matches_batch(spark, scratch, odd, table, order, split_col, job
 def test_late_rows_never_overwrite_newer_ones(spark, scratch, sf001):
     # Arrivals out of time order: the later arrival holds the older rows.
     result, _ = _run_twice(spark, scratch, sf001, "ratings", ["rated_at"], "rated_at",
-                           lambda s, p, sc: jobs.stream_ratings_upsert(s, p, sc))
+                           jobs.stream_ratings_upsert, newest_first=True)
     assert_same_rows(result, sf001, f"SELECT user_id, movie_id, rating, rated_at FROM ({ratings.CURRENT_RATINGS_SQL})")
 
 
