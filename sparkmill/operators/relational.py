@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmill.functions.parse import integer_text
+
 ColumnLike = Column | str
 
 
@@ -14,6 +17,26 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_key_values(lines: DataFrame, col: str = "value", sep: str = " ") -> DataFrame:
+    """``key, value`` from ``<key><sep><integer>[<sep>...]`` lines.
+
+    The line is split at every single ``sep``; the key is the first field
+    as written and the value the second field as a 64-bit integer (null
+    when it is not one, or when the key is empty).  Further fields are
+    ignored.
+    """
+    parts = F.split(F.col(col), _quote(sep), -1)
+    key = F.get(parts, 0)
+    value = integer_text(F.get(parts, 1), "bigint", " \t\r")
+    ok = (F.size(parts) >= 2) & (key != F.lit("")) & value.isNotNull()
+    return lines.select(F.when(ok, key).alias("key"), F.when(ok, value).alias("value"))
+
+
+def _quote(sep: str) -> str:
+    """``sep`` as a literal regular expression for ``split``."""
+    return re.escape(sep)
+
+
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep and reorder columns.  Unused columns never reach the scan."""
     return df.select(*cols)

@@ -170,18 +170,16 @@ FROM ({_SPLIT_SQL}) WHERE len(p) = {N_FIELDS} AND coalesce({_TYPED_OK_SQL}, fals
 """
 
 
-def read_gzip_connections(spark: SparkSession, capture_dir: str, partitions: int | None = None) -> DataFrame:
+def read_gzip_connections(spark: SparkSession, capture_dir: str) -> DataFrame:
     """``file_name, n_lines, n_empty, n_cr`` per capture file.
 
     ``capture_dir`` holds gzip text files partitioned by ``file_name``.
     Lines are split at LF only, so a CR kept at the end of a line is seen,
     counted and removed.  Gzip files do not split, so each file is read by
-    one task; the lines are then spread over ``partitions`` tasks before
-    being counted.
+    one task, which also folds its lines into one partial row per file;
+    only those rows are shuffled.
     """
     lines = spark.read.option("lineSep", "\n").text(capture_dir)
-    if partitions:
-        lines = lines.repartition(partitions)
     has_cr = F.col("value").endswith("\r")
     stripped = strip_one_cr(F.col("value"))
     return lines.groupBy("file_name").agg(
@@ -331,6 +329,27 @@ def approx_src_bytes_quantiles(spark: SparkSession, data_dir: str, accuracy_para
     )
 
 
+def service_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``service, hour, n, n_normal``: records per service and hour of day
+    of arrival (0..23), and how many of them are normal traffic.
+
+    The batch view of the hourly stream: it shows when each service is
+    busy and when attack traffic concentrates.
+    """
+    recs = records(_log(spark, data_dir), ["service", "label"], keep=["received_at"])
+    hour = F.hour("received_at").alias("hour")
+    return recs.groupBy("service", hour).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.lit(POSITIVE_LABEL)).alias("n_normal")
+    )
+
+
+SERVICE_HOURLY_PROFILE_SQL = f"""
+SELECT service, hour(received_at)::INTEGER AS hour, count(*) AS n,
+       count(*) FILTER (WHERE label = '{POSITIVE_LABEL}') AS n_normal
+FROM ({RECORDS_SQL}) GROUP BY ALL
+"""
+
+
 # --- features, split, classification ---------------------------------------
 
 

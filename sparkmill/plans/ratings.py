@@ -318,6 +318,58 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``movie_id, n_1 .. n_5``: current ratings of each movie per star value.
+
+    The distribution behind a movie's mean: two movies with the same mean
+    can be loved and hated or uniformly middling.
+    """
+    star = F.col("rating")
+    return _current(spark, data_dir).groupBy("movie_id").agg(
+        *[F.count_if(star == s).alias(f"n_{s}") for s in range(1, 6)]
+    )
+
+
+MOVIE_RATING_HISTOGRAM_SQL = f"""
+SELECT movie_id, {", ".join(f"count(*) FILTER (WHERE rating = {s}) AS n_{s}" for s in range(1, 6))}
+FROM ({CURRENT_RATINGS_SQL}) GROUP BY movie_id
+"""
+
+
+def user_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``bucket, min_ratings, n_users, n_ratings, mean_rating``: users grouped
+    by how many current ratings they gave, in powers of two (bucket b holds
+    users with 2^b .. 2^(b+1) - 1 ratings), with the mean of those ratings.
+
+    Shows whether heavy raters rate differently from occasional ones.
+    """
+    per_user = _current(spark, data_dir).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    # floor(log2(n)) in exact integer arithmetic: binary digits of n, less one.
+    bucket = (F.length(F.bin(F.col("n"))) - 1).cast("int")
+    grouped = per_user.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_ratings"), F.sum("total").alias("total")
+    )
+    return grouped.select(
+        "bucket",
+        F.expr("shiftleft(1L, bucket)").alias("min_ratings"),
+        "n_users",
+        "n_ratings",
+        (F.col("total") / F.col("n_ratings")).alias("mean_rating"),
+    )
+
+
+USER_ACTIVITY_BUCKETS_SQL = f"""
+SELECT bucket, (1::BIGINT << bucket) AS min_ratings, count(*) AS n_users, sum(n)::BIGINT AS n_ratings,
+       sum(total)::DOUBLE / sum(n) AS mean_rating
+FROM (SELECT user_id, count(*) AS n, sum(rating) AS total,
+             (length(bin(count(*))) - 1)::INTEGER AS bucket
+      FROM ({CURRENT_RATINGS_SQL}) GROUP BY user_id)
+GROUP BY bucket
+"""
+
+
 # --- key-hash splits -------------------------------------------------------
 
 

@@ -60,3 +60,11 @@ def test_every_line_is_parsed_or_rejected_once(spark, odd):
     total = spark.read.parquet(f"{odd}/salary_lines.parquet").count()
     assert parsed.count() + rejected.count() == total
     assert parsed.join(rejected, "line_id").count() == 0
+
+
+def test_parse_key_values_general_separator(spark):
+    from sparkmill.operators.relational import parse_key_values
+
+    df = spark.createDataFrame([("a|5|x",), ("b||5",), ("|3",), ("c|7",)], "value string")
+    got = [tuple(r) for r in parse_key_values(df, sep="|").collect()]
+    assert got == [("a", 5), (None, None), (None, None), ("c", 7)]

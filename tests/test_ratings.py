@@ -154,3 +154,17 @@ def test_approx_distinct_raters_within_five_percent(spark, sf01):
     rows = est.join(exact, "movie_id").collect()
     assert len(rows) == exact.count() == est.count()
     assert all(abs(r["n_users"] - r["d"]) <= 0.05 * r["d"] and r["n_rows"] == r["n"] for r in rows)
+
+
+def test_train_test_split_by_key_is_disjoint_and_covering(spark):
+    from sparkmill.operators.sampling import train_test_split
+
+    df = spark.range(2000).withColumnRenamed("id", "k")
+    a, b = train_test_split(df, [0.7, 0.3], seed=10, keys=["k"])
+    ka = {r["k"] for r in a.collect()}
+    kb = {r["k"] for r in b.collect()}
+    assert not ka & kb and len(ka | kb) == 2000 and 0.65 < len(ka) / 2000 < 0.75
+    a90, _ = train_test_split(df.repartition(3), [0.9, 0.1], seed=10, keys=["k"])
+    assert ka <= {r["k"] for r in a90.collect()}
+    r1, r2 = train_test_split(df, [0.5, 0.5], seed=1)
+    assert r1.count() + r2.count() == 2000
