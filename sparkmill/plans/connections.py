@@ -25,7 +25,7 @@ from sparkmill.operators import classify
 from sparkmill.operators.evaluation import accuracy, area_under_roc
 from sparkmill.operators.relational import head_rows, value_counts
 from sparkmill.session import new_run_dir
-from sparkmill.sources.tables import commit_version, load_table
+from sparkmill.sources.tables import commit_version, load_table, spread
 from sparkmill.sources.text import read_lines
 
 # The 42 fields of a connection record, in file order (41 features and the
@@ -122,7 +122,7 @@ def ingest_connection_log(spark: SparkSession, data_dir: str, out_dir: str | Non
     again with the same ``out_dir`` finds it committed and writes nothing.
     """
     base = out_dir or new_run_dir(spark, "ingest_connection_log")
-    log = _log(spark, data_dir)
+    log = spread(_log(spark, data_dir))
     split = split_lines(log, ["line_no", "file_name"])
     rejects = split.filter(F.col("n_fields") != N_FIELDS).select("line_no", "file_name", F.col("text").alias("raw"))
     commit_version(rejects, base + "/quarantine", 1)

@@ -14,7 +14,7 @@ from sparkmill.functions.parse import trim_chars
 from sparkmill.functions.text import tokens
 from sparkmill.operators import aggregate, text
 from sparkmill.session import new_run_dir
-from sparkmill.sources.tables import load_table
+from sparkmill.sources.tables import load_table, spread
 from sparkmill.sources.text import read_key_values, write_key_values
 
 # Words whose exact, case-sensitive occurrences the watch-list job counts.
@@ -26,7 +26,9 @@ _TOKENS_SQL = r"list_filter(regexp_split_to_array(text, '[^\p{L}\p{N}_]+'), lamb
 
 
 def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return load_table(spark, data_dir, "text_lines").select(*cols)
+    # Tokenizing is the heavy step: a table stored as a single split is
+    # spread over the cores first (only the needed columns move).
+    return spread(load_table(spark, data_dir, "text_lines").select(*cols))
 
 
 def line_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

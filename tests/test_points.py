@@ -116,3 +116,14 @@ def test_cost_is_sum_of_squared_distances(spark, sf001):
     d2 = ((valid[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1)
     assert math.isclose(sum(r["cost"] for r in cost), d2.sum(), rel_tol=1e-9)
     assert sum(r["n"] for r in cost) == len(valid)
+
+
+def test_elbow_matches_brute_force_for_every_k(spark, sf001):
+    valid = points.valid_points(spark, sf001).toPandas()[["x", "y"]].to_numpy()
+    got = {r["k"]: r for r in points.kmeans_elbow(spark, sf001).collect()}
+    assert sorted(got) == list(range(2, 11))
+    for k, row in got.items():
+        c, _, passes, converged = _numpy_kmeans(valid, k)
+        d2 = ((valid[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        assert row["passes"] == passes and row["converged"] == converged
+        assert math.isclose(row["cost"], d2.sum(), rel_tol=1e-9)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -168,3 +169,15 @@ def test_train_test_split_by_key_is_disjoint_and_covering(spark):
     assert ka <= {r["k"] for r in a90.collect()}
     r1, r2 = train_test_split(df, [0.5, 0.5], seed=1)
     assert r1.count() + r2.count() == 2000
+
+
+def test_tune_report_picks_the_arg_min_candidate(spark, sf001):
+    cands = ratings.als_tune_candidates(spark, sf001).toPandas()
+    report = ratings.als_tune_report(spark, sf001).toPandas()
+    assert len(cands) == 24 and cands.val_mae.notna().all()
+    for _, rep in report.iterrows():
+        mine = cands[cands.train_fraction == rep.train_fraction]
+        assert mine.val_mae.nunique() > 1
+        best = mine.sort_values(["val_mae", "rank", "reg"]).iloc[0]
+        assert (rep.best_rank, rep.best_reg, rep.max_iter) == (best["rank"], best["reg"], 10)
+        assert math.isfinite(rep.test_mae)
