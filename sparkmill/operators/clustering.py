@@ -242,3 +242,29 @@ def total_cost(points: DataFrame, centroids: list[Centroid]) -> float:
     """Sum over points of the squared distance to the nearest centroid."""
     row = assign_clusters(points, centroids).agg(F.sum("d2").alias("cost")).collect()[0]
     return float(row["cost"] or 0.0)
+
+
+def davies_bouldin(points: DataFrame, centroids: list[Centroid]) -> float:
+    """Davies-Bouldin index of a clustering (lower is better separated).
+
+    With S_i the root-mean-square distance of cluster i's points to its
+    centroid and M_ij the distance between centroids i and j, the index is
+    the mean over clusters of max_j (S_i + S_j) / M_ij.  One aggregate
+    gives every S_i; the k x k part is computed on the k collected rows.
+    Clusters without points are left out.
+    """
+    rows = assign_clusters(points, centroids).groupBy("cluster_id").agg(F.avg("d2").alias("ms")).collect()
+    spread = {r["cluster_id"]: math.sqrt(r["ms"]) for r in rows}
+    ids = sorted(spread)
+    if len(ids) < 2:
+        return float("nan")
+    worst = []
+    for i in ids:
+        ratios = []
+        for j in ids:
+            if j == i:
+                continue
+            (xi, yi), (xj, yj) = centroids[i], centroids[j]
+            ratios.append((spread[i] + spread[j]) / math.hypot(xi - xj, yi - yj))
+        worst.append(max(ratios))
+    return sum(worst) / len(worst)

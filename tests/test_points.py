@@ -127,3 +127,17 @@ def test_elbow_matches_brute_force_for_every_k(spark, sf001):
         d2 = ((valid[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1)
         assert row["passes"] == passes and row["converged"] == converged
         assert math.isclose(row["cost"], d2.sum(), rel_tol=1e-9)
+
+
+def test_separation_matches_brute_force(spark, sf001):
+    valid = points.valid_points(spark, sf001).toPandas()[["x", "y"]].to_numpy()
+    got = {r["k"]: r for r in points.kmeans_separation(spark, sf001, ks=[3, 5]).collect()}
+    for k in (3, 5):
+        c, _, _, _ = _numpy_kmeans(valid, k)
+        d2 = ((valid[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        a = d2.argmin(axis=1)
+        used = sorted(set(a.tolist()))
+        s = {i: math.sqrt(d2[a == i, i].mean()) for i in used}
+        db = np.mean([max((s[i] + s[j]) / np.linalg.norm(c[i] - c[j]) for j in used if j != i) for i in used])
+        assert got[k]["n_clusters"] == len(used)
+        assert math.isclose(got[k]["davies_bouldin"], db, rel_tol=1e-9)
