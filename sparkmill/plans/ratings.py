@@ -371,17 +371,17 @@ GROUP BY bucket
 
 
 def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``movie_id, month, n_ratings, mean_rating``: current ratings per movie
-    by the calendar month they were given in, to follow a movie's
-    reception over time."""
-    month = F.date_trunc("month", F.col("rated_at")).cast("date").alias("month")
+    """``movie_id, month_start, n_ratings, mean_rating``: current ratings per
+    movie by the calendar month they were given in (``month_start`` is the
+    first instant of that month), to follow a movie's reception over time."""
+    month = F.date_trunc("month", F.col("rated_at")).alias("month_start")
     return _current(spark, data_dir).groupBy("movie_id", month).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg(F.col("rating").cast("double")).alias("mean_rating")
     )
 
 
 MOVIE_RATING_TREND_SQL = f"""
-SELECT movie_id, date_trunc('month', rated_at)::DATE AS month, count(*) AS n_ratings, avg(rating)::DOUBLE AS mean_rating
+SELECT movie_id, date_trunc('month', rated_at) AS month_start, count(*) AS n_ratings, avg(rating)::DOUBLE AS mean_rating
 FROM ({CURRENT_RATINGS_SQL}) GROUP BY ALL
 """
 
