@@ -38,8 +38,14 @@ REPORT_USERS = [10, 12]
 
 
 def is_valid_rating(rating: str = "rating"):
-    """True for a rating in 1..5 (null is not valid)."""
-    return F.coalesce(F.col(rating).between(1, 5), F.lit(False))
+    """Filter for a rating in 1..5.  Null gives null, which a filter drops,
+    and the plain range test can be pushed down to the Parquet scan."""
+    return F.col(rating).between(1, 5)
+
+
+def is_invalid_rating(rating: str = "rating"):
+    """Filter for a null or out-of-range rating."""
+    return F.col(rating).isNull() | ~F.col(rating).between(1, 5)
 
 
 def current_ratings(raw: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ WHERE r = 1
 def rejected_ratings(raw: DataFrame) -> DataFrame:
     """Raw rows that fail validation, with ``reason``."""
     reason = F.when(F.col("rating").isNull(), "null_rating").otherwise("out_of_range")
-    return raw.filter(~is_valid_rating()).withColumn("reason", reason)
+    return raw.filter(is_invalid_rating()).withColumn("reason", reason)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
