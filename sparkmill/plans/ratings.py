@@ -24,7 +24,7 @@ from sparkmill.operators.evaluation import mean_absolute_error
 from sparkmill.operators.relational import top_k, value_counts
 from sparkmill.session import new_run_dir
 from sparkmill.sources.csv import read_csv
-from sparkmill.sources.tables import commit_version, latest_version, load_table
+from sparkmill.sources.tables import ChangeLog, commit_version, load_table
 
 KEY = ["user_id", "movie_id"]
 SPLIT_SEED = 10
@@ -280,37 +280,37 @@ def apply_merge(target: DataFrame, merged: DataFrame) -> DataFrame:
     return kept.unionByName(changed)
 
 
-def upsert_ratings(spark: SparkSession, target_path: str, batch_raw: DataFrame) -> DataFrame:
-    """Merge a batch of raw ratings into the current-ratings table at
-    ``target_path`` (a versioned table) and commit the result as its next
-    version.
+def current_ratings_table(spark: SparkSession, path: str, rated_at_type: str = "timestamp") -> ChangeLog:
+    """The current-ratings table at ``path``, keyed by (user_id, movie_id)."""
+    schema = f"user_id bigint, movie_id bigint, rating int, rated_at {rated_at_type}"
+    return ChangeLog(spark, path, KEY, schema)
 
-    Returns every merged pair with ``action``: ``inserted`` (new pair),
+
+def upsert_ratings(spark: SparkSession, target: ChangeLog, batch_raw: DataFrame) -> DataFrame:
+    """Merge a batch of raw ratings into the current-ratings table ``target``.
+
+    Only the pairs the batch changes are written, as the table's next
+    logged batch, so an upsert costs the size of its changes.  Returns every
+    pair of the merged table with ``action``: ``inserted`` (new pair),
     ``updated`` (the batch replaced the pair's row) or ``kept``.  Invalid
-    batch rows change nothing, and when no pair changes no version is
-    written, so a rerun of the same batch leaves the table as it was.
+    batch rows change nothing, and a batch that changes nothing writes
+    nothing, so a rerun of the same batch leaves the table as it was.
     """
-    latest = latest_version(spark, target_path)
-    if latest is None:
-        rated_at_type = batch_raw.schema["rated_at"].dataType.simpleString()
-        before = spark.createDataFrame([], f"user_id bigint, movie_id bigint, rating int, rated_at {rated_at_type}")
-        version = 0
-    else:
-        version, folder = latest
-        before = spark.read.parquet(folder).select(*KEY, "rating", "rated_at")
+    before = target.view()
     batch_current = current_ratings(batch_raw).select(*KEY, "rating", "rated_at")
     merged = merge_latest(before, batch_current).filter("changed").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        after = apply_merge(before, merged)
+        after = before
         if merged.limit(1).count() > 0:
-            after = spark.read.parquet(commit_version(after.sortWithinPartitions(*KEY), target_path, version + 1))
+            last = target.last_batch()
+            target.append(merged.select(*KEY, "rating", "rated_at"), 0 if last is None else last + 1)
+            after = target.view()
         flags = merged.select(*KEY, F.col("old_rating").isNull().alias("is_new"), F.lit(True).alias("changed"))
         tagged = after.join(flags, KEY, "left")
         action = F.when(F.col("changed") & F.col("is_new"), "inserted").when(F.col("changed"), "updated")
-        result = tagged.select(*KEY, "rating", "rated_at", action.otherwise("kept").alias("action"))
-        # The old snapshot is immutable, so the frame stays correct when it is
-        # recomputed after the cache is released.
-        return result
+        # ``before`` lists its files when it is made, so the frame stays
+        # correct when it is recomputed after the cache is released.
+        return tagged.select(*KEY, "rating", "rated_at", action.otherwise("kept").alias("action"))
     finally:
         merged.unpersist()
 

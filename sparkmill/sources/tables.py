@@ -16,6 +16,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmill.session import table_path
 
@@ -114,6 +115,73 @@ def commit_version(
     return target
 
 
+class ChangeLog:
+    """A keyed table kept as an append-only log of changes.
+
+    ``<path>/changes`` holds one part per batch: the rows of the keys that
+    batch changed, tagged with ``batch_id``.  The table is the latest logged
+    row of every key.  ``<path>/compacted`` holds snapshots of that view,
+    taken every ``compact_every`` batches, so a read starts from the newest
+    snapshot instead of from the first change.  Writing a batch costs the
+    size of its changes, not of the table; a batch committed twice (a
+    replay) is logged once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, compact_every: int = 10):
+        self.spark = spark
+        self.path = path
+        self.keys = keys
+        self.schema = schema
+        self.compact_every = compact_every
+
+    @property
+    def _changes(self) -> str:
+        return self.path + "/changes"
+
+    @property
+    def _compacted(self) -> str:
+        return self.path + "/compacted"
+
+    def _logged_schema(self) -> str:
+        return self.schema + ", batch_id bigint"
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Log the changed rows of micro-batch ``batch_id`` (once)."""
+        commit_version(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self._changes, batch_id + 1)
+        if (batch_id + 1) % self.compact_every == 0:
+            commit_version(self.view(as_of=batch_id + 1, tagged=True), self._compacted, batch_id + 1)
+
+    def view(self, as_of: int | None = None, tagged: bool = False) -> DataFrame:
+        """The latest logged row of every key (up to part ``as_of``)."""
+        spark = self.spark
+        snapshots = [v for v in committed_versions(spark, self._compacted) if as_of is None or v <= as_of]
+        base_version = max(snapshots) if snapshots else 0
+        if snapshots:
+            base = spark.read.schema(self._logged_schema()).parquet(committed_versions(spark, self._compacted)[base_version])
+        else:
+            base = spark.createDataFrame([], self._logged_schema())
+        newer = [
+            folder
+            for v, folder in committed_versions(spark, self._changes).items()
+            if v > base_version and (as_of is None or v <= as_of)
+        ]
+        rows = base
+        if newer:
+            rows = base.unionByName(spark.read.schema(self._logged_schema()).parquet(*newer))
+        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v")
+        )
+        out = latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values + ["batch_id"]])
+        return out if tagged else out.drop("batch_id")
+
+
+    def last_batch(self) -> int | None:
+        """The id of the newest logged batch, or ``None`` for an empty log."""
+        parts = committed_versions(self.spark, self._changes)
+        return max(parts) - 1 if parts else None
+
+
 def write_small_json(spark: SparkSession, path: str, payload) -> None:
     """Write a small JSON document (driver-side state such as k centroids)
     to ``path`` on the shared file system.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sparkmill.operators import recommend
 from sparkmill.plans import ratings
-from sparkmill.sources.tables import commit_version, committed_versions
 
 T0 = dt.datetime(2025, 1, 1)
 SCHEMA = "movie_id bigint, rating int, user_id bigint, rated_at timestamp"
@@ -49,16 +48,19 @@ def test_key_hash_split_is_nested_and_ignores_partitioning(spark, sf001):
 
 
 def test_upsert_law_and_rerun(spark, scratch):
-    target = f"{scratch}/upsert_target"
+    target = ratings.current_ratings_table(spark, f"{scratch}/upsert_target")
     old = _raw(spark, [(1, 3, 10, 0), (2, 4, 10, 0), (3, 2, 11, 0)])
-    commit_version(ratings.current_ratings(old).select(*ratings.KEY, "rating", "rated_at"), target, 1)
+    target.append(ratings.current_ratings(old).select(*ratings.KEY, "rating", "rated_at"), 0)
     batch = _raw(spark, [(1, 5, 10, 2), (2, 1, 10, -1), (4, 3, 12, 1), (3, None, 11, 5), (3, 7, 11, 5)])
     got = {(r["user_id"], r["movie_id"]): (r["rating"], r["action"]) for r in ratings.upsert_ratings(spark, target, batch).collect()}
     assert got == {(10, 1): (5, "updated"), (10, 2): (4, "kept"), (11, 3): (2, "kept"), (12, 4): (3, "inserted")}
-    assert sorted(committed_versions(spark, target)) == [1, 2]
+    assert target.last_batch() == 1
     again = ratings.upsert_ratings(spark, target, batch).collect()
     assert {r["action"] for r in again} == {"kept"}
-    assert sorted(committed_versions(spark, target)) == [1, 2]
+    assert target.last_batch() == 1
+    assert {(r["user_id"], r["movie_id"], r["rating"]) for r in target.view().collect()} == {
+        (10, 1, 5), (10, 2, 4), (11, 3, 2), (12, 4, 3)
+    }
 
 
 def test_csv_round_trip_with_crlf_and_no_final_newline(spark, scratch):

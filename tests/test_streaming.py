@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmill.plans import connections, ratings, words
+from sparkmill.sources.tables import ChangeLog
 from sparkmill.streaming import jobs
 from tests.oracle import assert_same_rows
 
@@ -73,7 +74,7 @@ def test_each_line_lands_in_exactly_one_table_once(spark, scratch, odd):
 
 
 def test_change_log_compaction_keeps_the_latest_row_per_key(spark, scratch):
-    log = jobs.ChangeLog(spark, os.path.join(scratch, f"log-{uuid.uuid4().hex[:8]}"), ["k"], "k string, n bigint", compact_every=2)
+    log = ChangeLog(spark, os.path.join(scratch, f"log-{uuid.uuid4().hex[:8]}"), ["k"], "k string, n bigint", compact_every=2)
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("c", 6)], [("a", 9)]]
     for i, rows in enumerate(batches):
         log.append(spark.createDataFrame(rows, "k string, n bigint"), i)
