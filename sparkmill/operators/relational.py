@@ -105,6 +105,36 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """``df`` in ``order`` with ``rank_col`` = 1, 2, 3, ... across all rows.
+
+    A window ordered over the whole frame would move every row into one
+    task.  Instead the frame is range-partitioned and sorted, each row takes
+    its position within its partition, and each partition's offset comes
+    from the row counts of the partitions before it (one small collect of
+    at most one row per partition).  The positioned rows are checkpointed
+    to the session's shared checkpoint folder first, so the counts and the
+    final read see the same partitions even if an executor is lost.
+    """
+    spark = df.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    pid = F.spark_partition_id()
+    tagged = ordered.select(
+        "*",
+        pid.alias("_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)).alias("_pos"),
+    ).checkpoint(eager=True)
+    sizes = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for part, n in sizes:
+        offsets += [F.lit(part), F.lit(running)]
+        running += n
+    offset = F.element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(0)
+    numbered = tagged.withColumn(rank_col, (offset + F.col("_pos") + 1).cast("int"))
+    return numbered.drop("_part", "_pos")
+
+
 def value_counts(
     df: DataFrame,
     col: str,
@@ -115,16 +145,16 @@ def value_counts(
     """Rows per distinct value of ``col``, in ascending order of count.
 
     Returns ``rank, <col>, n``, ordered by ``n`` ascending and then the
-    value ascending (nulls first), with ``rank`` that position from 1.
-    The aggregation is partial-then-final, so a value holding a large share
-    of rows costs nothing extra; the numbering then runs over one row per
-    distinct value, which suits the categorical columns this is meant for.
+    value ascending (nulls first), with ``rank`` that position from 1.  The
+    aggregation is partial-then-final, so a value holding a large share of
+    rows costs nothing extra, and the numbering is distributed
+    (``number_rows``), so many distinct values are fine too.
     """
     rows = df if where is None else df.filter(where)
     counts = rows.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     value_order = F.col(col).asc_nulls_first() if nulls_first else F.col(col).asc_nulls_last()
-    w = Window.orderBy(F.col("n").asc(), value_order)
-    return counts.select(F.row_number().over(w).alias(rank_col), col, "n")
+    numbered = number_rows(counts, [F.col("n").asc(), value_order], rank_col)
+    return numbered.select(rank_col, col, "n")
 
 
 def head_rows(df: DataFrame, n: int = 10, order_by: Sequence[ColumnLike] | None = None) -> DataFrame:

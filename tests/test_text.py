@@ -78,3 +78,11 @@ def test_approx_distinct_words_within_five_percent(spark, sf01):
     exact = words.word_counts(spark, sf01).agg(F.count("*").alias("d"), F.sum("n").alias("t")).collect()[0]
     assert est["n_tokens"] == exact["t"]
     assert abs(est["n_distinct"] - exact["d"]) <= 0.05 * exact["d"]
+
+
+def test_number_rows_is_global_and_ordered(spark):
+    from sparkmill.operators.relational import number_rows
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"))
+    got = number_rows(df, [F.col("v").desc()]).collect()
+    assert sorted((r["rank"], r["v"]) for r in got) == [(i + 1, 4999 - i) for i in range(5000)]
