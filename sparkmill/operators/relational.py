@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmill.functions.parse import integer_text
+from sparkmill.session import reliable_checkpoint
 
 ColumnLike = Column | str
 
@@ -124,7 +125,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         "*",
         pid.alias("_part"),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)).alias("_pos"),
-    ).checkpoint(eager=True)
+    )
+    tagged = reliable_checkpoint(tagged)
     sizes = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], 0
     for part, n in sizes:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,3 +39,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, lineage cut.
+
+    Uses the folder named by ``spark.checkpoint.dir`` (registering it with
+    the SparkContext if only the setting names it); never a local one.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
