@@ -80,11 +80,11 @@ def _features_ok():
 
 def typed_records(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """``line_no, duration, src_bytes, dst_bytes, new_label, extra...`` of
-    every typed record."""
-    extra = extra or []
-    recs = records(log, FEATURES + ["label"] + [e for e in extra if e != "label"], keep=["line_no"])
-    out = typed(recs).filter(_features_ok())
-    return out.select("line_no", *FEATURES, "new_label", *[e for e in extra])
+    every typed record; ``extra`` names further text fields to keep."""
+    extra = list(extra or [])
+    fields = FEATURES + ["label"] + [f for f in extra if f != "label"]
+    out = typed(records(log, fields, keep=["line_no"])).filter(_features_ok())
+    return out.select("line_no", *FEATURES, "new_label", *extra)
 
 
 def with_train_flag(df: DataFrame) -> DataFrame:

@@ -183,3 +183,22 @@ def test_tune_report_picks_the_arg_min_candidate(spark, sf001):
         best = mine.sort_values(["val_mae", "rank", "reg"]).iloc[0]
         assert (rep.best_rank, rep.best_reg, rep.max_iter) == (best["rank"], best["reg"], 10)
         assert math.isfinite(rep.test_mae)
+
+
+def test_ids_beyond_32_bits_are_reindexed(spark, planted):
+    big = 10**12
+    train, test = (d.withColumns({"user_id": F.col("user_id") + big, "movie_id": F.col("movie_id") + 2 * big}) for d in planted)
+    model = recommend.als_fit(train, rank=10, reg=0.1, max_iter=10, seed=0)
+    assert isinstance(model, recommend.IndexedALSModel)
+    factors = recommend.factor_table(model).toPandas()
+    assert set(factors[factors.side == "user"].id) == {u + big for u in range(60)}
+    pred = recommend.als_predict(model, test).toPandas()
+    assert len(pred) == test.count() and pred.user_id.min() >= big
+    mean = train.agg(F.avg("rating")).collect()[0][0]
+    assert (pred.rating - pred.prediction).abs().mean() < 0.5 * (pred.rating - mean).abs().mean()
+    recs = recommend.recommend_all(model, 12).toPandas()
+    assert len(recs) == 60 * 12 and recs.movie_id.min() >= 2 * big
+    some = recommend.recommend_for(model, spark.createDataFrame([(big + 1,), (7,)], "user_id bigint"), 12).toPandas()
+    assert set(some.user_id) == {big + 1}
+    cands = recommend.tune_candidates(train, test, ranks=(2,), regs=(0.1, 1.0), max_iter=5, seed=0)
+    assert all(math.isfinite(c["val_mae"]) for c in cands)
