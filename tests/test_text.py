@@ -53,7 +53,8 @@ def test_top_words_plan_is_a_top_k_not_a_sort(spark, sf001):
 def test_top_words_per_document_limits_groups_before_the_shuffle(spark, sf001):
     df = words.top_words_per_document(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
 
 
 def test_line_count_includes_blank_lines_and_empty_input(spark):
