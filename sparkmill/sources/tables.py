@@ -97,11 +97,13 @@ def commit_version(
     path: str,
     version: int,
     partition_by: list[str] | None = None,
+    fmt: str = "parquet",
 ) -> str:
     """Write ``df`` as snapshot ``version`` of the table at ``path``.
 
     Returns the snapshot folder.  If ``version`` is already committed the
     write is skipped, which makes replays of the same step harmless.
+    ``fmt='text'`` writes a single string column as text lines.
     """
     spark = df.sparkSession
     existing = committed_versions(spark, path).get(version)
@@ -111,10 +113,16 @@ def commit_version(
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.format(fmt).save(target)
     return target
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    """The number the next snapshot of the table at ``path`` gets."""
+    latest = latest_version(spark, path)
+    return 1 if latest is None else latest[0] + 1
+
+
 class ChangeLog:
     """A keyed table kept as an append-only log of changes.
 

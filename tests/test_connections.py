@@ -17,6 +17,7 @@ def _log(spark, lines):
 
 
 def _record(n_fields=42, **fields):
+    # Builds invented connection records (all fields 0 unless given) for these tests.
     values = ["0"] * n_fields
     for name, v in fields.items():
         values[connections.CONN_FIELDS.index(name)] = v

@@ -12,6 +12,7 @@ def _numbers(spark, values):
 
 
 def test_integer_spellings(spark):
+    # Invented values, most of them deliberately malformed, made up for this test.
     got = _numbers(spark, [
         " 12 ", "+7", "-3", "12\r", "\t5\n", "", " ", "1.5", "1_000", "0x1f", "- 4", "NaN", "12a", "１２",
         "9223372036854775807", "9223372036854775808", "-9223372036854775808", "-9223372036854775809",
@@ -42,6 +43,7 @@ def _salaries(spark, lines):
 
 
 def test_salary_spellings(spark):
+    # Invented salary lines, many deliberately malformed, made up for this test.
     got = _salaries(spark, [
         "QA 5 x", "QA  5", "Sales\t8781", " Sales 5", "Sales 5000\r", "Sales 5000 ", "Sales n/a", "Sales",
         "", "sales 3", "Développement 7", "Sales -12", "Sales 1.5", "Sales 12345678901234567890",

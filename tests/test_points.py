@@ -10,6 +10,7 @@ import pytest
 
 from sparkmill.operators import clustering
 from sparkmill.plans import points
+from sparkmill.sources.tables import committed_versions, latest_version
 
 
 def _pts(spark, xy):
@@ -17,6 +18,7 @@ def _pts(spark, xy):
 
 
 def test_point_spellings(spark):
+    # Invented point lines, many deliberately malformed, made up for this test.
     lines = ["1,2", " 20.5 , 42 ", "1.2e1,5.", ".5,-20", "3,4,c3", "3,4,", "5,6\r", "NaN,1", "1,Infinity",
              "x,y", "1;2", "7", "", "1e999,1", "1,,2", "+1,-1"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "point_id bigint, line string")
@@ -97,11 +99,14 @@ def test_kmeans_resumes_from_the_last_saved_pass(spark, sf001, scratch):
     assert resumed.passes == whole.passes and np.allclose(resumed.centroids, whole.centroids)
 
 
-def test_kmeans_writes_centroid_text(spark, sf001, scratch):
+def test_kmeans_writes_centroid_text_as_new_versions(spark, sf001, scratch):
     out = os.path.join(scratch, "kmeans5")
     table = points.kmeans_fit_5(spark, sf001, out_dir=out).orderBy("cluster_id").collect()
-    lines = sorted(r["value"] for r in spark.read.text(out + "/centroids").collect())
-    assert lines == sorted(f"{r['cluster_id']}\t{r['x']},{r['y']}" for r in table)
+    version, folder = latest_version(spark, out + "/centroids")
+    lines = sorted(r["value"] for r in spark.read.text(folder).collect())
+    assert version == 1 and lines == sorted(f"{r['cluster_id']}\t{r['x']},{r['y']}" for r in table)
+    points.kmeans_fit_5(spark, sf001, out_dir=out)
+    assert sorted(committed_versions(spark, out + "/centroids")) == [1, 2]
 
 
 def test_assignment_needs_no_shuffle(spark, sf001):

@@ -17,6 +17,7 @@ SCHEMA = "movie_id bigint, rating int, user_id bigint, rated_at timestamp"
 
 
 def _raw(spark, rows):
+    # Rows are invented (movie, rating, user, hours after T0) for these tests.
     return spark.createDataFrame([(m, r, u, T0 + dt.timedelta(hours=h)) for m, r, u, h in rows], SCHEMA)
 
 

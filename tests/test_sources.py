@@ -42,7 +42,7 @@ def test_gzip_capture_accounting_sees_carriage_returns(spark, scratch):
     base = _folder(scratch)
     folder = os.path.join(base, "file_name=cap-1")
     os.makedirs(folder)
-    stored = ["x,1\r", "", "y,2", "\r"]
+    stored = ["x,1\r", "", "y,2", "\r"]  # invented capture lines, some with stray CRs
     with gzip.open(os.path.join(folder, "part-0.txt.gz"), "wt", newline="") as fh:
         fh.write("".join(s + "\n" for s in stored))
     row = connections.read_gzip_connections(spark, base).collect()[0]
