@@ -392,6 +392,30 @@ FROM ({CURRENT_RATINGS_SQL}) GROUP BY ALL
 """
 
 
+def user_genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, genre, n_ratings, mean_rating``: each user's current
+    ratings of catalogue movies per genre, for genre-aware reports.
+
+    A movie with several genres counts toward each; movies without genres
+    (or missing from the catalogue) count toward none.  The genre list has
+    at most a few rows per catalogue movie, so Spark broadcasts it when its
+    measured size allows and the ratings are not shuffled for the join.
+    """
+    genres = load_table(spark, data_dir, "movies").select("movie_id", F.explode("genres").alias("genre"))
+    rated = _current(spark, data_dir).select("user_id", "movie_id", "rating").join(genres, "movie_id")
+    return rated.groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg(F.col("rating").cast("double")).alias("mean_rating")
+    )
+
+
+USER_GENRE_PREFERENCES_SQL = f"""
+SELECT c.user_id, g.genre, count(*) AS n_ratings, avg(c.rating)::DOUBLE AS mean_rating
+FROM ({CURRENT_RATINGS_SQL}) c
+JOIN (SELECT movie_id, unnest(genres) AS genre FROM movies) g ON g.movie_id = c.movie_id
+GROUP BY ALL
+"""
+
+
 # --- key-hash splits -------------------------------------------------------
 
 

@@ -16,7 +16,7 @@ LAZY_JOBS = [
     (ratings, "rating_rejects"), (ratings, "movie_rating_stats"), (ratings, "top_movies"), (ratings, "top_users"),
     (ratings, "top_movies_with_titles"), (ratings, "user_rating_stats"), (ratings, "orphan_ratings"),
     (ratings, "split_ratings"), (ratings, "approx_distinct_raters"), (ratings, "movie_rating_histogram"),
-    (ratings, "user_activity_buckets"), (ratings, "movie_rating_trend"),
+    (ratings, "user_activity_buckets"), (ratings, "movie_rating_trend"), (ratings, "user_genre_preferences"),
     (connections, "connection_quarantine"), (connections, "first_connections"), (connections, "distinct_connections"),
     (connections, "protocol_label_counts"), (connections, "flag_label_counts"), (connections, "service_traffic_stats"),
     (connections, "service_hourly_profile"), (connections, "split_connections"),
