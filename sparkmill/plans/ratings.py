@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sparkmill.functions.hashing import key_hash_fraction
 from sparkmill.operators import recommend
 from sparkmill.operators.evaluation import mean_absolute_error
-from sparkmill.operators.relational import top_k, value_counts
+from sparkmill.operators.relational import top_k, top_k_per_group, value_counts
 from sparkmill.session import new_run_dir
 from sparkmill.sources.csv import read_csv
 from sparkmill.sources.tables import ChangeLog, commit_version, load_table
@@ -416,6 +416,33 @@ GROUP BY ALL
 """
 
 
+def genre_leaderboards(spark: SparkSession, data_dir: str, k: int = TOP_N) -> DataFrame:
+    """``genre, rank, movie_id, title, mean_rating, n_ratings``: the k
+    catalogue movies of each genre with the highest mean current rating
+    (ties by movie_id), like ``top_movies`` within every genre.
+
+    Movies are aggregated first, so the genre join and the per-genre
+    ranking see one row per movie and genre.
+    """
+    stats = _movie_stats(_current(spark, data_dir))
+    catalogue = load_table(spark, data_dir, "movies").select("movie_id", "title", F.explode("genres").alias("genre"))
+    ranked = top_k_per_group(
+        stats.join(catalogue, "movie_id"), ["genre"], [F.col("mean_rating").desc(), F.col("movie_id").asc()], k
+    )
+    return ranked.select("genre", F.col("rank").cast("int"), "movie_id", "title", "mean_rating", "n_ratings")
+
+
+GENRE_LEADERBOARDS_SQL = f"""
+SELECT genre, rank, movie_id, title, mean_rating, n_ratings FROM (
+  SELECT g.genre, s.movie_id, g.title, s.mean_rating, s.n_ratings,
+         row_number() OVER (PARTITION BY g.genre ORDER BY s.mean_rating DESC, s.movie_id)::INTEGER AS rank
+  FROM (SELECT movie_id, avg(rating)::DOUBLE AS mean_rating, count(*) AS n_ratings
+        FROM ({CURRENT_RATINGS_SQL}) GROUP BY movie_id) s
+  JOIN (SELECT movie_id, title, unnest(genres) AS genre FROM movies) g ON g.movie_id = s.movie_id)
+WHERE rank <= {TOP_N}
+"""
+
+
 # --- key-hash splits -------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ LAZY_JOBS = [
     (ratings, "top_movies_with_titles"), (ratings, "user_rating_stats"), (ratings, "orphan_ratings"),
     (ratings, "split_ratings"), (ratings, "approx_distinct_raters"), (ratings, "movie_rating_histogram"),
     (ratings, "user_activity_buckets"), (ratings, "movie_rating_trend"), (ratings, "user_genre_preferences"),
+    (ratings, "genre_leaderboards"),
     (connections, "connection_quarantine"), (connections, "first_connections"), (connections, "distinct_connections"),
     (connections, "protocol_label_counts"), (connections, "flag_label_counts"), (connections, "service_traffic_stats"),
     (connections, "service_hourly_profile"), (connections, "split_connections"),
