@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm import chat, exact_dedup, packing, sharding
+from sparkmill.llm import chat, decontaminate, exact_dedup, licenses, packing, quality, sharding, toxicity
 from sparkmill.session import new_run_dir, table_path
 
 SHARDS = 24
@@ -55,3 +55,45 @@ def packed_sequences(spark: SparkSession, data_dir: str, rank_file: str | None =
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged conversations without the snapshots that longer ones contain, in the chat template."""
     return chat.format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's overlap with the benchmark, and whether it is contaminated."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_passages(docs, _table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def _key_remainder(parts: int):
+    """A fixed remainder of a document's key, which splits labelled documents into fitting and held-out ones."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality; labels of a quarter of the documents are held out of the fit."""
+    docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), _key_remainder(4) == 2
+    model = quality.fit_quality(docs, _table(spark, data_dir, "labels").filter(~held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; labels of a fifth of the documents are held out of the fit."""
+    docs, held_out = _table(spark, data_dir, "documents"), _key_remainder(5) == 0
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").filter(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

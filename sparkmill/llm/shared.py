@@ -28,3 +28,15 @@ def fold_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, _UPPER, _UPPER.lower())
     )
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Texts and 0/1 labels of at most ``rows`` labelled documents, chosen by a hash of their key.
+
+    Labels that are null or belong to no document are left out; of repeated
+    labels of one document, the smallest counts.
+    """
+    wanted = labels.filter(labels[key].isNotNull() & labels[label].isin(0, 1)).groupBy(key).agg(F.min(label).alias("label"))
+    # The limit bounds this side, so it is safe to broadcast.
+    wanted = wanted.orderBy(F.xxhash64(key), key).limit(rows)
+    return docs.select(docs[key], docs[text].alias("text")).join(F.broadcast(wanted), key).select("text", F.col("label").cast("int").alias("label"))
