@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm import chat, decontaminate, exact_dedup, licenses, packing, quality, sharding, toxicity
+from sparkmill.llm import chat, decontaminate, exact_dedup, licenses, near_duplicates, packing, quality, sharding, toxicity
 from sparkmill.session import new_run_dir, table_path
 
 SHARDS = 24
@@ -97,3 +97,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest id."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
