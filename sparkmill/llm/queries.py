@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm import chat, decontaminate, exact_dedup, licenses, near_duplicates, packing, quality, sharding, toxicity
+from sparkmill.llm import chat, decontaminate, exact_dedup, licenses, near_duplicates, packing, quality, repeats, sharding, toxicity
 from sparkmill.session import new_run_dir, table_path
 
 SHARDS = 24
@@ -102,3 +102,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, named by its smallest id."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that the corpus holds more than once."""
+    found = repeats.repeated_spans(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")

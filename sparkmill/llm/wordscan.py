@@ -31,7 +31,7 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _VALUES = np.random.default_rng(20_11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, _BASE, dtype=np.uint64)
     down = np.full(size, _BASE_INVERSE, dtype=np.uint64)
@@ -145,3 +145,8 @@ def scan(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int, int, W
     data, offsets = text_bytes(column)
     for a, b in runs(offsets):
         yield a, b, Words(data, offsets, a, b, word_bytes)
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The fixed 64-bit values that stand for bytes in all hashes."""
+    return _VALUES[data]
