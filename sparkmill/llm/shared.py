@@ -2,14 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+import shutil
+import tempfile
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.session import new_run_dir
+import sparkmill
+from sparkmill.session import new_run_dir, table_path
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+_sent_to: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Give the executors this package, once per application; Spark ships and keeps the file."""
+    application = spark.sparkContext.applicationId
+    if application not in _sent_to:
+        package = os.path.dirname(os.path.abspath(sparkmill.__file__))
+        folder = tempfile.mkdtemp(prefix="sparkmill-package-")
+        archive = shutil.make_archive(os.path.join(folder, "sparkmill"), "zip", os.path.dirname(package), os.path.basename(package))
+        spark.sparkContext.addPyFile(archive)
+        _sent_to.add(application)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, with the executors ready for this package's functions."""
+    send_package(spark)
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it again.
 
