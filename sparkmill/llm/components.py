@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmill.llm.shared import written
+from sparkmill.llm.shared import finished, written
 
 
+@finished
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id reachable, of every id in ``links`` (columns ``a`` and ``b``).
 

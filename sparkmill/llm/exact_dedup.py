@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmill.llm.shared import fold_ascii, written
+from sparkmill.llm.shared import finished, fold_ascii, written
 
 #: At most so many texts can be heavy, whatever the input's size.
 MOST_HEAVY = 10_000
@@ -77,6 +77,7 @@ def _joined_slices(runs: DataFrame, keep: str) -> tuple[DataFrame, Column]:
     return merged, F.coalesce(stays, F.lit(False))
 
 
+@finished
 def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: str = "largest") -> DataFrame:
     """Group equal texts and choose the row of each group that stays.
 

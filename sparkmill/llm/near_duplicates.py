@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.llm import wordscan
 from sparkmill.llm.components import connected_components
-from sparkmill.llm.shared import written
+from sparkmill.llm.shared import finished, written
 
 SHINGLE_WORDS = 5
 SKETCH = 128
@@ -210,6 +210,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
     return small.unionByName(large)
 
 
+@finished
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Group documents that are linked by near-equal shingle sets, directly or through others.
 

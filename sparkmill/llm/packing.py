@@ -236,7 +236,7 @@ def _rank_table(plan: list[tuple[dict[int, int], int]]) -> dict[int, tuple[np.nd
     return {n: tuple(np.array(x, dtype=np.int64) for x in zip(*r, strict=True)) for n, r in rows.items()}
 
 
-def ranked(pieces: DataFrame, key: str) -> DataFrame:
+def _ranked(pieces: DataFrame, key: str) -> DataFrame:
     """Number the pieces of each length from 0, in the order of key and start.
 
     Pieces are range-partitioned by length, key and start, so that a length
@@ -278,4 +278,4 @@ def pack(pieces: DataFrame, capacity: int = 1024, key: str = "doc_id") -> DataFr
             out[1, rows] = offset[at] + nth % per[at] * value
         return pd.DataFrame({"sequence_id": out[0], "offset": out[1]})
 
-    return ranked(pieces, key).withColumn("spot", placed("length", "rank")).select(*pieces.columns, "spot.sequence_id", "spot.offset")
+    return _ranked(pieces, key).withColumn("spot", placed("length", "rank")).select(*pieces.columns, "spot.sequence_id", "spot.offset")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.llm import wordscan
-from sparkmill.llm.shared import written
+from sparkmill.llm.shared import finished, written
 
 LENGTH = 400
 GRAM = 32
@@ -51,15 +51,15 @@ class _Bytes:
         return wordscan.mix((self._sums[end] - self._sums[begin]) * self._down[begin])
 
 
-def _anchors(data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of all strings inside texts with these edges.
 
     Strings with one anchor begin side by side: returns the first begin, their
-    number and the anchor's q-gram hash.
+    number, the anchor's distance from the first begin and its q-gram hash.
     """
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none.view(np.uint64)
+        return none, none, none, none.view(np.uint64)
     grams = _Bytes(data).every(GRAM)
     # The position in the low bits makes the leftmost of equal q-grams the smallest.
     bits = np.uint64(max(1, int(len(grams)).bit_length()))
@@ -75,29 +75,28 @@ def _anchors(data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarr
     np.add.at(inside, np.minimum(high, len(least)), -1)
     begin = np.flatnonzero(np.cumsum(inside[:-1]) > 0)
     if not len(begin):
-        return none, none, none.view(np.uint64)
+        return none, none, none, none.view(np.uint64)
     least = least[begin]
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     place = (least[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return begin[first], np.diff(np.append(first, len(begin))), grams[place]
+    return begin[first], np.diff(np.append(first, len(begin))), place - begin[first], grams[place]
 
 
 def _find_anchors(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = wordscan.text_bytes(batch.column(2))
-            counts, grams, begins, strings = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            counts, grams, places = [], [np.zeros(0, np.uint64)], [np.zeros((3, 0), np.int64)]
             for a, b in wordscan.runs(offsets):
                 edges = offsets[a : b + 1] - offsets[a]
-                begin, number, gram = _anchors(data[offsets[a] : offsets[b]], edges, length)
+                begin, strings, phase, gram = _anchors(data[offsets[a] : offsets[b]], edges, length)
                 row = np.searchsorted(edges, begin, side="right") - 1
                 counts.append(np.bincount(row, minlength=b - a))
                 grams.append(gram)
-                begins.append(begin - edges[row])
-                strings.append(number)
+                places.append(np.stack([begin - edges[row], strings, phase]))
             ends = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))]).astype(np.int32)
-            fields = [np.concatenate(grams).view(np.int64), np.concatenate(begins), np.concatenate(strings)]
-            anchor = pa.StructArray.from_arrays([pa.array(x) for x in fields], names=["gram", "begin", "strings"])
+            fields = [np.concatenate(grams).view(np.int64), *np.concatenate(places, axis=1)]
+            anchor = pa.StructArray.from_arrays([pa.array(x) for x in fields], names=["gram", "begin", "strings", "phase"])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(ends), anchor)], names=["u1", "u2", "anchors"])
 
     return find
@@ -110,18 +109,19 @@ def _cut_surroundings(length: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                rows, grams, begins, around = [], [], [], []
+                rows, grams, begins, phases, around = [], [], [], [], []
                 for i, (text, anchors) in enumerate(zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)):
                     data = text.encode()
                     for anchor in anchors:
                         rows.append(i)
                         grams.append(anchor["gram"])
                         begins.append(anchor["begin"])
+                        phases.append(anchor["phase"])
                         around.append(data[anchor["begin"] : anchor["begin"] + anchor["strings"] - 1 + length])
                 take = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(take), part.column(1).take(take), pa.array(grams, pa.int64()), pa.array(begins, pa.int64()), pa.array(around, pa.binary())],
-                    names=["u1", "u2", "gram", "begin", "around"],
+                    [part.column(0).take(take), part.column(1).take(take), pa.array(grams, pa.int64()), pa.array(begins, pa.int64()), pa.array(phases, pa.int64()), pa.array(around, pa.binary())],
+                    names=["u1", "u2", "gram", "begin", "phase", "around"],
                 )
 
     return cut
@@ -168,20 +168,26 @@ def _repeated_parts(length: int):
     return parts
 
 
-def _refine(length: int):
-    """Split each surrounding into two with half of its strings, named by the bytes that these share."""
+def _refine(length: int, width: int):
+    """Split surroundings into strings whose distances to the anchor lie in one range of ``width``.
+
+    All strings of a range share some bytes, whose hash names the new bucket.
+    Ranges count from the anchor, so equal strings of any two texts stay together.
+    """
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                strings = len(r["around"]) - length + 1
-                half = (strings + 1) // 2
-                for low, high in ((0, half), (half, strings)):
-                    if low < high:
-                        common = r["around"][high - 1 : low + length]
-                        bucket = int.from_bytes(hashlib.blake2b(common, digest_size=8, key=b"%d" % (high - low)).digest(), "little", signed=True)
-                        rows.append(r | {"bucket": bucket, "shift": r["shift"] + low, "around": r["around"][low : high - 1 + length]})
+                last = r["phase"] - (len(r["around"]) - length)
+                for k in range(last // width, r["phase"] // width + 1):
+                    far = min(r["phase"], (k + 1) * width - 1)
+                    near = max(last, k * width)
+                    shared = r["around"][r["phase"] - k * width : r["phase"] - (k + 1) * width + 1 + length]
+                    name = hashlib.blake2b(shared, digest_size=8, salt=b"%d" % k).digest()
+                    begin = r["phase"] - far
+                    around = r["around"][begin : r["phase"] - near + length]
+                    rows.append(r | {"bucket": int.from_bytes(name, "little", signed=True), "shift": r["shift"] + begin, "phase": far, "around": around})
             yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
 
     return refine
@@ -191,6 +197,7 @@ def _repeats_in_buckets(around: DataFrame, length: int) -> DataFrame:
     """``from`` and ``to`` of the repeated part of every distinct surrounding."""
     found, rest = None, around.withColumns({"bucket": F.col("gram"), "shift": F.lit(0).cast("long")})
     schema = "gram long, name long, `from` long, `to` long"
+    width = 1 << (length - GRAM).bit_length()
     while True:
         sizes = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.max(F.octet_length("around")).alias("bytes"))
         large = written(sizes.filter((F.col("rows") > BUCKET_ROWS) & (F.col("bytes") > length)).select("bucket"), "repeats")
@@ -203,7 +210,8 @@ def _repeats_in_buckets(around: DataFrame, length: int) -> DataFrame:
         if final:
             return found.groupBy("gram", "name").agg(F.min("from").alias("from"), F.max("to").alias("to"))
         rest = rest.join(large, "bucket", "left_semi").select(rest.columns)
-        rest = written(rest.mapInArrow(_refine(length), rest.schema), "repeats")
+        width //= 2
+        rest = written(rest.mapInArrow(_refine(length, width), rest.schema), "repeats")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,6 +236,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, kind), pa.array(digests, pa.string())], names=["u1", "u2", "spans", "left_sha256"])
 
 
+@finished
 def repeated_spans(docs: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The bytes of every document that lie in a string of ``length`` bytes which also starts elsewhere.
 
@@ -244,15 +253,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
     # Two hashes name a row, so that keys may be null or repeated.
     rows = rows.withColumns({"u1": F.xxhash64("id", "text"), "u2": F.xxhash64(F.lit(1), "text", "id")})
     long_rows = rows.filter(F.octet_length("text") >= length).select("u1", "u2", "text")
-    anchors = long_rows.mapInArrow(_find_anchors(length), "u1 long, u2 long, anchors array<struct<gram long, begin long, strings long>>")
-    anchors = written(anchors.select("u1", "u2", F.explode("anchors").alias("a")).select("u1", "u2", "a.gram", "a.begin", "a.strings"), "repeats")
+    anchors = long_rows.mapInArrow(_find_anchors(length), "u1 long, u2 long, anchors array<struct<gram long, begin long, strings long, phase long>>")
+    anchors = written(anchors.select("u1", "u2", F.explode("anchors").alias("a")).select("u1", "u2", "a.gram", "a.begin", "a.strings", "a.phase"), "repeats")
     again = anchors.groupBy("gram").count().filter("count > 1").select("gram")
-    wanted = anchors.join(again, "gram", "left_semi").groupBy("u1", "u2").agg(F.collect_set(F.struct("gram", "begin", "strings")).alias("anchors"))
+    wanted = anchors.join(again, "gram", "left_semi").groupBy("u1", "u2").agg(F.collect_set(F.struct("gram", "begin", "strings", "phase")).alias("anchors"))
     candidates = written(long_rows.join(wanted, ["u1", "u2"]), "repeats")
 
-    around = candidates.mapInArrow(_cut_surroundings(length), "u1 long, u2 long, gram long, begin long, around binary").withColumn("name", F.xxhash64("around"))
+    around = candidates.mapInArrow(_cut_surroundings(length), "u1 long, u2 long, gram long, begin long, phase long, around binary").withColumn("name", F.xxhash64("around"))
     around = written(around, "repeats")
-    distinct = around.groupBy("gram", "name").agg(F.first("around").alias("around"), F.count(F.lit(1)).alias("copies"))
+    distinct = around.groupBy("gram", "name").agg(F.first("around").alias("around"), F.first("phase").alias("phase"), F.count(F.lit(1)).alias("copies"))
     repeats = _repeats_in_buckets(written(distinct, "repeats"), length)
     parts = around.select("u1", "u2", "gram", "name", "begin").join(repeats, ["gram", "name"])
     parts = parts.select("u1", "u2", F.struct((F.col("begin") + F.col("from")).alias("from"), (F.col("begin") + F.col("to")).alias("to")).alias("part"))

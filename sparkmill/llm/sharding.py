@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmill.llm.shared import written
+from sparkmill.llm.shared import finished, written
 
 SLOTS = 8192
 ROW_BYTES = 8
@@ -95,6 +95,7 @@ def slot_sizes(records: DataFrame, slots: int = SLOTS) -> tuple[list[int], list[
     return sizes, rows
 
 
+@finished
 def shard_documents(docs: DataFrame, shards: int, map_folder: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Deal documents to ``shards`` shards with near-equal bytes.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import shutil
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+#: Step tables of the operators that are running, innermost last.
+_steps: list[list[str]] = []
+
+
+def _write(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it again.
 
@@ -42,10 +55,35 @@ def written(df: DataFrame, job: str) -> DataFrame:
     and all readers see one fixed version of the rows, even where a second
     evaluation could order or partition them differently.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table, path = _write(df, job)
+    if _steps:
+        _steps[-1].append(path)
+    return table
+
+
+def _delete(df: DataFrame, paths: list[str]) -> None:
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+
+
+def finished(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Write an operator's result, then delete the step tables that it wrote on the way."""
+
+    @functools.wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        _steps.append([])
+        try:
+            result, path = _write(operator(*args, **options), operator.__name__)
+        finally:
+            steps = _steps.pop()
+        _delete(result, steps)
+        if _steps:
+            _steps[-1].append(path)
+        return result
+
+    return run
 
 
 def fold_ascii(text: Column) -> Column:
