@@ -109,16 +109,12 @@ def kmeans_step(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
 
 
 def cache_points(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
-    """``x, y`` of the points, spread over at least one partition per core
-    and persisted (memory, then disk) for repeated passes.
+    """``x, y`` of the points, persisted (memory, then disk) for repeated passes.
 
     A lost executor's blocks are recomputed from the scan, so the cache
     needs no checkpoint.
     """
     coords = points.select(F.col(x).alias("x"), F.col(y).alias("y"))
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    if coords.rdd.getNumPartitions() < parallelism:
-        coords = coords.repartition(parallelism)
     return coords.persist(StorageLevel.MEMORY_AND_DISK)
 
 

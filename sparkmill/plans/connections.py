@@ -25,7 +25,7 @@ from sparkmill.operators import classify
 from sparkmill.operators.evaluation import accuracy, area_under_roc
 from sparkmill.operators.relational import head_rows, value_counts
 from sparkmill.session import new_run_dir
-from sparkmill.sources.tables import commit_version, load_table, spread
+from sparkmill.sources.tables import commit_version, load_table, next_version
 from sparkmill.sources.text import read_lines
 
 # The 42 fields of a connection record, in file order (41 features and the
@@ -118,15 +118,15 @@ def ingest_connection_log(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Parse the log into 42 text columns, quarantine lines that are not
     42 fields, and write the records table.
 
-    The table is committed as version 1 of ``<out_dir>/records``; running
-    again with the same ``out_dir`` finds it committed and writes nothing.
+    Every run commits its records as the next version of ``<out_dir>/records``
+    and returns that version, so a rerun over a grown log gives the new result.
     """
     base = out_dir or new_run_dir(spark, "ingest_connection_log")
-    log = spread(_log(spark, data_dir))
+    log = _log(spark, data_dir)
     split = split_lines(log, ["line_no", "file_name"])
     rejects = split.filter(F.col("n_fields") != N_FIELDS).select("line_no", "file_name", F.col("text").alias("raw"))
-    commit_version(rejects, base + "/quarantine", 1)
-    path = commit_version(records(log), base + "/records", 1)
+    commit_version(rejects, base + "/quarantine", next_version(spark, base + "/quarantine"))
+    path = commit_version(records(log), base + "/records", next_version(spark, base + "/records"))
     return spark.read.parquet(path)
 
 
@@ -190,7 +190,7 @@ def read_gzip_connections(spark: SparkSession, capture_dir: str) -> DataFrame:
 
 
 def read_gzip_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """Text lines of gzip capture files, spread over ``partitions`` tasks."""
+    """Text lines of gzip capture files over ``partitions`` tasks."""
     return read_lines(spark, path, partitions=partitions, with_file=True)
 
 
@@ -362,8 +362,8 @@ def connection_features(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or new_run_dir(spark, "connection_features")
     log = _log(spark, data_dir)
     bad = quarantine_reasons(log).filter(F.col("reason") == "bad_number")
-    commit_version(bad, base + "/quarantine", 1)
-    path = commit_version(typed_records(log), base + "/features", 1)
+    commit_version(bad, base + "/quarantine", next_version(spark, base + "/quarantine"))
+    path = commit_version(typed_records(log), base + "/features", next_version(spark, base + "/features"))
     return spark.read.parquet(path)
 
 

@@ -241,14 +241,16 @@ GROUP BY movie_id
 """
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """``movie_id, n_rows, n_users``: valid raw rows per movie and a
-    HyperLogLog++ estimate of its distinct users (never above ``n_rows``)."""
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``movie_id, n_rows, n_users``: valid raw rows per movie and its distinct users.
+
+    The users are counted exactly: a sketch is off by one user too often for
+    movies with few.  Rows fold per movie and user first, so a movie that
+    everybody rates is spread over many tasks.
+    """
     valid = _raw(spark, data_dir).filter(is_valid_rating()).select("movie_id", "user_id")
-    per = valid.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("user_id", rsd).alias("est")
-    )
-    return per.select("movie_id", "n_rows", F.least(F.col("est"), F.col("n_rows")).cast("double").alias("n_users"))
+    per_user = valid.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("movie_id").agg(F.sum("n").alias("n_rows"), F.count("user_id").cast("double").alias("n_users"))
 
 
 def merge_latest(target: DataFrame, batch_current: DataFrame) -> DataFrame:
@@ -547,7 +549,7 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, movie_id, rating, prediction`` of the scorable 30% test rows."""
     model, test = _fit_70(spark, data_dir, nonnegative=False)
     scored = recommend.als_predict(model, test)
-    return scored.select(*KEY, "rating", F.col("prediction").cast("float"))
+    return scored.select(*[F.col(c).cast("bigint").alias(c) for c in KEY], "rating", F.col("prediction").cast("float"))
 
 
 def als_compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:

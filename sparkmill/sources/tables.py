@@ -28,21 +28,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least one partition per core.
-
-    A scan has one partition per file split; a small table stored as one
-    row group arrives as a single partition, which would leave CPU-heavy
-    parsing to one core.  Only such narrow inputs are redistributed (round
-    robin, one shuffle of the raw rows); a large table already has many
-    splits and passes through untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -47,8 +47,9 @@ def test_connection_ingest_rerun_writes_nothing_twice(spark, odd, scratch):
     first = connections.ingest_connection_log(spark, odd, out_dir=out).count()
     again = connections.ingest_connection_log(spark, odd, out_dir=out).count()
     assert first == again
-    assert sorted(committed_versions(spark, out + "/records")) == [1]
-    assert sorted(committed_versions(spark, out + "/quarantine")) == [1]
+    versions = committed_versions(spark, out + "/records")
+    assert sorted(versions) == [1, 2]
+    assert {spark.read.parquet(folder).select("line_no").distinct().count() for folder in versions.values()} == {first}
     lines = spark.read.parquet(f"{odd}/conn_log.parquet").count()
     quarantined = spark.read.parquet(committed_versions(spark, out + "/quarantine")[1]).count()
     assert first + quarantined == lines
@@ -60,3 +61,10 @@ def test_feature_table_and_its_quarantine(spark, sf001, scratch):
     bad = spark.read.parquet(committed_versions(spark, out + "/quarantine")[1])
     assert set(r["reason"] for r in bad.collect()) <= {"bad_number"}
     assert features.filter("duration is null or src_bytes is null or dst_bytes is null").count() == 0
+
+
+def test_connection_jobs_rerun_over_a_grown_log(spark, sf001, sf01, scratch):
+    for job in (connections.ingest_connection_log, connections.connection_features):
+        out = os.path.join(scratch, f"grown-{job.__name__}")
+        job(spark, sf001, out_dir=out)
+        assert job(spark, sf01, out_dir=out).count() == job(spark, sf01).count()

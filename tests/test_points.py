@@ -109,6 +109,13 @@ def test_kmeans_writes_centroid_text_as_new_versions(spark, sf001, scratch):
     assert sorted(committed_versions(spark, out + "/centroids")) == [1, 2]
 
 
+def test_kmeans_rerun_uses_the_grown_points(spark, sf001, sf01, scratch):
+    out = os.path.join(scratch, "kmeans-grown")
+    small = points.kmeans_fit_5(spark, sf001, out_dir=out).agg({"n": "sum"}).first()[0]
+    grown = points.kmeans_fit_5(spark, sf01, out_dir=out).agg({"n": "sum"}).first()[0]
+    assert small == points.valid_points(spark, sf001).count() < grown == points.valid_points(spark, sf01).count()
+
+
 def test_assignment_needs_no_shuffle(spark, sf001):
     plan = points.assign_clusters(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan

@@ -151,13 +151,29 @@ def test_als_beats_movie_mean_baseline(spark, sf01):
         assert als[f]["mae"] <= 1.1 * base[f]
 
 
-def test_approx_distinct_raters_within_five_percent(spark, sf01):
-    est = ratings.approx_distinct_raters(spark, sf01)
-    raw = spark.read.parquet(f"{sf01}/ratings.parquet").filter(ratings.is_valid_rating())
-    exact = raw.groupBy("movie_id").agg(F.count_distinct("user_id").alias("d"), F.count("*").alias("n"))
-    rows = est.join(exact, "movie_id").collect()
-    assert len(rows) == exact.count() == est.count()
-    assert all(abs(r["n_users"] - r["d"]) <= 0.05 * r["d"] and r["n_rows"] == r["n"] for r in rows)
+def test_distinct_raters_are_exact(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    raw = spark.read.parquet(f"{folder}/ratings.parquet").filter(ratings.is_valid_rating())
+    exact = raw.groupBy("movie_id").agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").cast("double").alias("n_users"))
+    got = ratings.approx_distinct_raters(spark, folder)
+    assert got.dtypes == [("movie_id", "bigint"), ("n_rows", "bigint"), ("n_users", "double")]
+    assert got.exceptAll(exact).isEmpty() and got.count() == exact.count()
+
+
+def test_als_blocks_do_not_depend_on_the_cluster():
+    assert recommend.als_estimator().getNumUserBlocks() == recommend.BLOCKS == 10
+
+
+def test_als_jobs_on_real_ratings(spark, sf001):
+    """Factors for every id of the train set, scores for every scorable test row, 12 movies per user."""
+    train, test = ratings._train_test(ratings.with_split(ratings.current_ratings(ratings._raw(spark, sf001))), 0.7)
+    factors = ratings.als_fit(spark, sf001).toPandas()
+    for side, column in (("user", "user_id"), ("movie", "movie_id")):
+        assert set(factors[factors.side == side].id) == {r[0] for r in train.select(column).distinct().collect()}
+    scored = ratings.als_predict(spark, sf001)
+    assert scored.dtypes[:2] == [("user_id", "bigint"), ("movie_id", "bigint")]
+    known = test.join(train.select("user_id").distinct(), "user_id").join(train.select("movie_id").distinct(), "movie_id")
+    assert scored.count() == known.count()
 
 
 def test_train_test_split_by_key_is_disjoint_and_covering(spark):
@@ -189,7 +205,7 @@ def test_tune_report_picks_the_arg_min_candidate(spark, sf001):
 def test_ids_beyond_32_bits_are_reindexed(spark, planted):
     big = 10**12
     train, test = (d.withColumns({"user_id": F.col("user_id") + big, "movie_id": F.col("movie_id") + 2 * big}) for d in planted)
-    model = recommend.als_fit(train, rank=10, reg=0.1, max_iter=10, seed=0)
+    model = recommend.als_fit(train, reindex=True, rank=10, reg=0.1, max_iter=10, seed=0)
     assert isinstance(model, recommend.IndexedALSModel)
     factors = recommend.factor_table(model).toPandas()
     assert set(factors[factors.side == "user"].id) == {u + big for u in range(60)}
@@ -201,5 +217,5 @@ def test_ids_beyond_32_bits_are_reindexed(spark, planted):
     assert len(recs) == 60 * 12 and recs.movie_id.min() >= 2 * big
     some = recommend.recommend_for(model, spark.createDataFrame([(big + 1,), (7,)], "user_id bigint"), 12).toPandas()
     assert set(some.user_id) == {big + 1}
-    cands = recommend.tune_candidates(train, test, ranks=(2,), regs=(0.1, 1.0), max_iter=5, seed=0)
+    cands = recommend.tune_candidates(train, test, reindex=True, ranks=(2,), regs=(0.1, 1.0), max_iter=5, seed=0)
     assert all(math.isfinite(c["val_mae"]) for c in cands)
