@@ -24,7 +24,7 @@ from sparkmill.operators.evaluation import mean_absolute_error
 from sparkmill.operators.relational import top_k, top_k_per_group, value_counts
 from sparkmill.session import new_run_dir
 from sparkmill.sources.csv import read_csv
-from sparkmill.sources.tables import ChangeLog, commit_version, load_table
+from sparkmill.sources.tables import ChangeLog, VersionTaken, commit_version, load_table, next_version
 
 KEY = ["user_id", "movie_id"]
 SPLIT_SEED = 10
@@ -91,13 +91,15 @@ def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The table is written sorted by (user_id, movie_id) within files, so
     readers looking up pairs can skip files by their min/max statistics.
-    Returns the written table.
+    Every run commits the next version of both outputs, so it can be repeated
+    in the same folder after a failure or over more ratings.  Returns the
+    written table.
     """
     base = out_dir or new_run_dir(spark, "ingest_ratings")
     raw = _raw(spark, data_dir)
-    rejected_ratings(raw).write.mode("errorifexists").parquet(base + "/quarantine")
+    commit_version(rejected_ratings(raw), base + "/quarantine", next_version(spark, base + "/quarantine"))
     table = current_ratings(raw).sortWithinPartitions(*KEY)
-    path = commit_version(table, base + "/current_ratings", 1)
+    path = commit_version(table, base + "/current_ratings", next_version(spark, base + "/current_ratings"))
     return spark.read.parquet(path)
 
 
@@ -253,6 +255,27 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.groupBy("movie_id").agg(F.sum("n").alias("n_rows"), F.count("user_id").cast("double").alias("n_users"))
 
 
+def ratings_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``decade, n_ratings, mean_rating``: current ratings per release decade.
+
+    Movies without a release year form the row with a null decade.  Ratings
+    fold per movie before they meet the catalogue, so a much-rated movie is
+    one row in the join.
+    """
+    per_movie = _current(spark, data_dir).groupBy("movie_id").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    year = F.col("release_year").cast("bigint")
+    movies = load_table(spark, data_dir, "movies").select("movie_id", (year - F.pmod(year, F.lit(10))).alias("decade"))
+    grouped = movies.join(per_movie, "movie_id", "left").groupBy("decade").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    return grouped.select("decade", F.coalesce("n", F.lit(0)).alias("n_ratings"), (F.col("total") / F.col("n")).alias("mean_rating"))
+
+
+RATINGS_BY_RELEASE_DECADE_SQL = f"""
+SELECT decade, count(rating) AS n_ratings, avg(rating) AS mean_rating
+FROM (SELECT movie_id, (floor(release_year / 10) * 10)::BIGINT AS decade FROM movies)
+LEFT JOIN ({CURRENT_RATINGS_SQL}) USING (movie_id) GROUP BY decade
+"""
+
+
 def merge_latest(target: DataFrame, batch_current: DataFrame) -> DataFrame:
     """``user_id, movie_id, rating, rated_at, old_rating, changed``: the
     merge of one batch's latest rows into the current-ratings ``target``.
@@ -296,17 +319,27 @@ def upsert_ratings(spark: SparkSession, target: ChangeLog, batch_raw: DataFrame)
     pair of the merged table with ``action``: ``inserted`` (new pair),
     ``updated`` (the batch replaced the pair's row) or ``kept``.  Invalid
     batch rows change nothing, and a batch that changes nothing writes
-    nothing, so a rerun of the same batch leaves the table as it was.
+    nothing, so a rerun of the same batch leaves the table as it was.  If
+    another upsert commits first, this one merges again on the new table.
     """
-    before = target.view()
+    while True:
+        try:
+            return _upsert_once(target, batch_raw)
+        except VersionTaken:
+            continue
+
+
+def _upsert_once(target: ChangeLog, batch_raw: DataFrame) -> DataFrame:
+    last = target.last_batch()
+    batch_id = 0 if last is None else last + 1
+    before = target.view(as_of=batch_id)
     batch_current = current_ratings(batch_raw).select(*KEY, "rating", "rated_at")
     merged = merge_latest(before, batch_current).filter("changed").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         after = before
         if merged.limit(1).count() > 0:
-            last = target.last_batch()
-            target.append(merged.select(*KEY, "rating", "rated_at"), 0 if last is None else last + 1)
-            after = target.view()
+            target.append(merged.select(*KEY, "rating", "rated_at"), batch_id, exclusive=True)
+            after = target.view(as_of=batch_id + 1)
         flags = merged.select(*KEY, F.col("old_rating").isNull().alias("is_new"), F.lit(True).alias("changed"))
         tagged = after.join(flags, KEY, "left")
         action = F.when(F.col("changed") & F.col("is_new"), "inserted").when(F.col("changed"), "updated")

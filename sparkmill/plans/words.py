@@ -7,7 +7,7 @@ Unicode letters, numbers and '_' (see ``sparkmill.functions.text``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.functions.parse import trim_chars
@@ -127,6 +127,33 @@ WHERE rank <= {TOP_K}
 """
 
 
+def document_keywords(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """``doc_name, rank, word, n, n_docs, score``: the k words that set each file apart.
+
+    The score is the word's count in the file times the logarithm of all
+    files over the files that have the word; words of every file are left out.
+    """
+    n_files = _lines(spark, data_dir, "doc_name").distinct().count()
+    counts = word_counts_by_document(spark, data_dir)
+    rare = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs")).filter(F.col("n_docs") < n_files)
+    score = F.round(F.col("n") * F.log(F.lit(n_files) / F.col("n_docs")), 6)
+    best_first = Window.partitionBy("doc_name").orderBy(F.desc("score"), "word")
+    ranked = counts.join(rare, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best_first))
+    return ranked.filter(F.col("rank") <= k).select("doc_name", "rank", "word", "n", "n_docs", "score")
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNTS_BY_DOCUMENT_SQL}),
+     s AS (SELECT doc_name, word, n, n_docs, round(n * ln(n_files / n_docs), 6) AS score
+           FROM c JOIN (SELECT word, count(*) AS n_docs FROM c GROUP BY word) USING (word),
+                (SELECT count(DISTINCT doc_name) AS n_files FROM text_lines)
+           WHERE n_docs < n_files)
+SELECT doc_name, rank, word, n, n_docs, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_name ORDER BY score DESC, word)::INTEGER AS rank FROM s)
+WHERE rank <= {TOP_K}
+"""
+
+
 def document_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_name, n_lines, n_empty, n_tokens`` per source file.
 

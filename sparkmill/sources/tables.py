@@ -1,13 +1,14 @@
 """Parquet tables of a data folder, and versioned keyed tables.
 
 A *versioned table* is a folder of immutable snapshots ``v=<n>-<id>/``,
-each a complete Parquet copy of the table.  A snapshot counts once Spark
-has committed it (its ``_SUCCESS`` marker exists); readers take the
-highest committed version.  Writers never delete or overwrite: an update
-writes the next version, so a failed write leaves at most an uncommitted
-folder that readers ignore, and a job retried for an already committed
-version can see that and skip.  This is how upserts and exactly-once
-streaming sinks are made idempotent without a table format library.
+each a complete Parquet copy of the table.  A snapshot counts once its
+writer has published the claim file ``_claim-<n>``, which names the folder
+and can be created only once; readers take the highest claimed version.
+Writers never delete or overwrite: an update writes the next version, so a
+failed write leaves at most an unclaimed folder that readers ignore, and of
+two writers of one version the second learns that it lost.  This is how
+upserts and exactly-once streaming sinks are made idempotent without a
+table format library.
 """
 
 from __future__ import annotations
@@ -15,12 +16,18 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.session import table_path
 
 _VERSION_DIR = re.compile(r"^v=(\d{8})-[0-9a-f]+$")
+_CLAIM_FILE = re.compile(r"^_claim-(\d{8})$")
+
+
+class VersionTaken(Exception):
+    """Another writer has already published this version of the table."""
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,23 +47,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """Committed snapshot folders of the versioned table at ``path``."""
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        m = _VERSION_DIR.match(name)
-        if not m or not status.isDirectory():
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        version = int(m.group(1))
-        full = status.getPath().toString()
-        if version not in found or full < found[version]:
-            found[version] = full
-    return found
+    """Committed snapshot folders of the versioned table at ``path``.
+
+    One listing finds them; a claim is read only where several writers left
+    a folder for the same version.
+    """
+    base, folders, claimed = path.rstrip("/"), {}, []
+    for name in list_names(spark, path):
+        if m := _VERSION_DIR.match(name):
+            folders.setdefault(int(m.group(1)), []).append(name)
+        elif m := _CLAIM_FILE.match(name):
+            claimed.append(int(m.group(1)))
+    return {
+        v: f"{base}/{folders[v][0] if len(folders[v]) == 1 else read_small_json(spark, f'{base}/_claim-{v:08d}')}"
+        for v in claimed
+    }
+
+
+def _claim(spark: SparkSession, path: str, version: int, folder: str) -> bool:
+    """Publish ``folder`` as ``version``; false if another writer was first.
+
+    The claim is written under a hidden name and then moved to its own, which
+    fails if that exists.  Local file systems get a hard link instead, because
+    Hadoop's rename there only checks before it moves.
+    """
+    base = path.rstrip("/")
+    draft, claim = f"{base}/.claim-{folder}", f"{base}/_claim-{version:08d}"
+    write_small_json(spark, draft, folder)
+    fs, source, jvm = _fs(spark, draft)
+    target = jvm.org.apache.hadoop.fs.Path(claim)
+    gateway = spark.sparkContext._gateway
+    try:
+        if fs.getUri().getScheme() == "file":
+            local = [jvm.java.io.File(p.toUri().getPath()).toPath() for p in (target, source)]
+            jvm.java.nio.file.Files.createLink(*local)
+            fs.delete(source, False)
+        else:
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+            no_overwrite = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+            context.rename(fs.makeQualified(source), fs.makeQualified(target), no_overwrite)
+    except Py4JJavaError:
+        if not fs.exists(target):
+            raise
+        return False
+    return True
 
 
 def latest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
@@ -83,23 +117,32 @@ def commit_version(
     version: int,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
+    exclusive: bool = False,
 ) -> str:
     """Write ``df`` as snapshot ``version`` of the table at ``path``.
 
     Returns the snapshot folder.  If ``version`` is already committed the
-    write is skipped, which makes replays of the same step harmless.
+    write is skipped, which makes replays of the same step harmless; with
+    ``exclusive``, for writers whose rows differ, it raises ``VersionTaken``.
     ``fmt='text'`` writes a single string column as text lines.
     """
     spark = df.sparkSession
     existing = committed_versions(spark, path).get(version)
     if existing is not None:
+        if exclusive:
+            raise VersionTaken(f"{path} version {version}")
         return existing
-    target = f"{path.rstrip('/')}/v={version:08d}-{uuid.uuid4().hex[:12]}"
+    folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
+    target = f"{path.rstrip('/')}/{folder}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(target)
-    return target
+    if _claim(spark, path, version, folder):
+        return target
+    if exclusive:
+        raise VersionTaken(f"{path} version {version}")
+    return committed_versions(spark, path)[version]
 
 
 def next_version(spark: SparkSession, path: str) -> int:
@@ -138,9 +181,13 @@ class ChangeLog:
     def _logged_schema(self) -> str:
         return self.schema + ", batch_id bigint"
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the changed rows of micro-batch ``batch_id`` (once)."""
-        commit_version(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self._changes, batch_id + 1)
+    def append(self, batch: DataFrame, batch_id: int, exclusive: bool = False) -> None:
+        """Log the changed rows of micro-batch ``batch_id`` (once).
+
+        With ``exclusive``, raise ``VersionTaken`` if that batch is logged already.
+        """
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        commit_version(tagged, self._changes, batch_id + 1, exclusive=exclusive)
         if (batch_id + 1) % self.compact_every == 0:
             commit_version(self.view(as_of=batch_id + 1, tagged=True), self._compacted, batch_id + 1)
 

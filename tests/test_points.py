@@ -153,3 +153,12 @@ def test_separation_matches_brute_force(spark, sf001):
         db = np.mean([max((s[i] + s[j]) / np.linalg.norm(c[i] - c[j]) for j in used if j != i) for i in used])
         assert got[k]["n_clusters"] == len(used)
         assert math.isclose(got[k]["davies_bouldin"], db, rel_tol=1e-9)
+
+
+def test_random_starts_follow_the_seed_alone(spark, sf001):
+    rows = points.kmeans_random_starts(spark, sf001).collect()
+    assert [(r.k, r.cluster_id) for r in rows] == [(5, i) for i in range(5)] + [(8, i) for i in range(8)]
+    n_points = points.valid_points(spark, sf001).count()
+    assert {k: sum(r.n for r in rows if r.k == k) for k in (5, 8)} == {5: n_points, 8: n_points}
+    assert [(r.start_x, r.start_y) for r in rows if r.k == 8] == points.random_starts(8, 0)
+    assert points.random_starts(8, 0) != points.random_starts(8, 1)

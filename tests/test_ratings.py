@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -219,3 +220,17 @@ def test_ids_beyond_32_bits_are_reindexed(spark, planted):
     assert set(some.user_id) == {big + 1}
     cands = recommend.tune_candidates(train, test, reindex=True, ranks=(2,), regs=(0.1, 1.0), max_iter=5, seed=0)
     assert all(math.isfinite(c["val_mae"]) for c in cands)
+
+
+def test_simultaneous_upserts_are_both_kept(spark, scratch):
+    table = ratings.current_ratings_table(spark, scratch + "/upsert-together")
+    batches = [_raw(spark, [(7, 4, user, user)]) for user in range(1, 5)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda batch: ratings.upsert_ratings(spark, table, batch), batches))
+    assert sorted(r.user_id for r in table.view().collect()) == [1, 2, 3, 4]
+
+
+def test_ingest_can_be_repeated_over_more_ratings(spark, sf001, sf01, scratch):
+    out = scratch + "/ingest-again"
+    first = ratings.ingest_ratings(spark, sf001, out).count()
+    assert ratings.ingest_ratings(spark, sf01, out).count() == ratings.ingest_ratings(spark, sf01).count() > first
