@@ -17,8 +17,9 @@ member, and only groups that can qualify are opened.
 
 Equal sets count once from the start.  A token that very many documents hold
 (from a widespread passage) is no use as a bucket: documents that hold one meet
-by all their other sketch tokens instead.  Only documents that consist mostly of
-such tokens still meet there, in blocks of bounded size.
+by all their other sketch tokens instead.  Documents that consist mostly of such
+tokens form one cluster without a comparison.  A large cluster is compared in
+blocks with common anchors, and then only where that left rows unconnected.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ SKETCH = 128
 FIRST = 20
 #: Fewest common sketch tokens of a linked pair; fewer have a chance below 1e-7 at similarity 0.75.
 SKETCH_OVERLAP = 69
-#: Rows compared together at most; larger buckets and clusters are split into pairs of blocks.
+#: Rows compared together, about; larger clusters are split into blocks.
 BLOCK = 512
+#: Rows of a large cluster that all its blocks hold, about.
+ANCHORS = 64
 GROUP = 32
 TOKEN_CHUNK = 8192
 
@@ -175,39 +178,66 @@ def _compare(linked: Callable, most_need: int) -> Callable:
     return compare
 
 
-def _in_blocks(rows: DataFrame, bucket: str, size: DataFrame) -> DataFrame:
-    """Give every row its bucket's number; a bucket above ``BLOCK`` rows becomes pairs of blocks."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    sized = rows.join(size, bucket).withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")))
-    other = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    number = F.when(F.col("blocks") == 1, F.xxhash64(bucket)).otherwise(F.xxhash64(bucket, F.least("own", "other"), F.greatest("own", "other")))
-    return other.withColumn("bucket", number).drop(*{bucket, "size", "blocks", "own", "other"} - {"bucket"})
+def _in_blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal clusters (``id``, ``root``) out to buckets; one above ``BLOCK`` rows fills several that share some anchors.
+
+    Near copies are linked with an anchor, so one pass connects nearly all of them.
+    """
+    sized = clusters.join(sizes, "root").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(5)), F.col("size")) < ANCHORS)
+    own = F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int")
+    block = F.explode(F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
+    return sized.select("id", "root", block.alias("block")).select("id", F.xxhash64("root", "block").alias("bucket"))
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """The rows (``id``, ``bucket``) that meet: by their first tokens, or all others where one is widespread."""
+def _not_connected(clusters: DataFrame, sizes: DataFrame, links: DataFrame) -> DataFrame:
+    """Buckets for all pairs of a large cluster that ``links`` leave open.
+
+    Rows outside the cluster's largest component meet every row; two rows inside
+    it are connected already.  So the work grows with the cluster times the rows
+    outside, in blocks, and a cluster of near copies costs one more pass at most.
+    """
+    known = connected_components(links).withColumnRenamed("root", "part")
+    rows = clusters.join(sizes.filter(F.col("size") > BLOCK), "root").join(known, "id", "left")
+    rows = rows.withColumn("part", F.coalesce("part", "id"))
+    parts = rows.groupBy("root", "part").agg(F.count(F.lit(1)).alias("held"))
+    main = parts.groupBy("root").agg(F.max(F.struct("held", "part")).alias("main"), F.sum("held").alias("all"))
+    rest = F.col("all") - F.col("main.held")
+    main = main.filter(rest > 0).select("root", F.col("main.part").alias("main"), F.ceil(2 * rest / BLOCK).cast("int").alias("down"), F.ceil(2 * F.col("all") / BLOCK).cast("int").alias("across"))
+    rows = rows.join(main, "root").withColumn("row", F.pmod(F.xxhash64("id", F.lit(7)), F.col("down")).cast("int"))
+    rows = rows.withColumn("column", F.pmod(F.xxhash64("id", F.lit(9)), F.col("across")).cast("int"))
+    met = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda k: F.xxhash64("root", k, "column"))
+    meets = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda k: F.xxhash64("root", "row", k))
+    cells = F.when(F.col("part") == F.col("main"), met).otherwise(F.array_union(met, meets))
+    return rows.select("id", F.explode(cells).alias("bucket"))
+
+
+def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows (``id``, ``bucket``) that meet, and links (``a``, ``b``) between those that widespread tokens join.
+
+    Rows meet by their first tokens, or by all others where one of these is widespread.
+    """
     first = sets.select("id", F.explode(F.slice("sketch", 1, FIRST)).alias("token"))
-    common = written(first.groupBy("token").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "near-duplicates")
-    wide = common.filter(F.col("size") > BLOCK).select("token")
+    wide = written(first.groupBy("token").count().filter(F.col("count") > BLOCK).select("token"), "near-duplicates")
     if not wide.isEmpty():
         hit = first.join(wide, "token", "left_semi").select("id").distinct()
         all_tokens = written(sets.join(hit, "id", "left_semi").select("id", F.explode("sketch").alias("token")), "near-duplicates")
         more = all_tokens.groupBy("token").count().filter(F.col("count") > BLOCK).select("token")
         wide = written(wide.union(more).distinct().withColumn("wide", F.lit(True)), "near-duplicates")
         hit = first.join(wide, "token", "left_semi").select("id").distinct()
-        every = sets.join(hit, "id", "left_semi").select("id", F.explode("sketch").alias("token")).join(wide, "token", "left")
+        every = sets.join(hit, "id", "left_semi").select("id", F.posexplode("sketch").alias("place", "token")).join(wide, "token", "left")
         every = written(every, "near-duplicates")
         mostly = every.groupBy("id").agg(F.count("wide").alias("n_wide"), F.count(F.lit(1)).alias("n_all"))
         # Fewer widespread tokens than a linked pair must share: another common token remains.
         mostly = mostly.filter(F.col("n_wide") >= F.least(F.lit(SKETCH_OVERLAP), F.ceil(0.75 * F.col("n_all")))).select("id", F.lit(True).alias("mostly"))
-        others = every.join(mostly, "id", "left").filter("wide is null or mostly").select("id", "token")
+        others = every.join(mostly, "id", "left").filter((F.col("wide").isNull()) | (F.col("mostly") & (F.col("place") < FIRST))).select("id", "token")
         first = written(first.join(hit, "id", "left_anti").unionByName(others), "near-duplicates")
-        common = first.groupBy("token").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    small = first.join(common.filter(F.col("size") <= BLOCK), "token").groupBy("token").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    common = first.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("b")).filter("size > 1")
+    small = first.join(common.filter(F.col("size") <= BLOCK).select("token"), "token").groupBy("token").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     # Near copies meet in many buckets with the same members, which are compared once.
     small = small.select("ids").distinct().select(F.xxhash64("ids").alias("bucket"), F.explode("ids").alias("id"))
-    large = _in_blocks(first, "token", common.filter(F.col("size") > BLOCK)).select("bucket", "id")
-    return small.unionByName(large)
+    joined = first.join(common.filter(F.col("size") > BLOCK), "token").select(F.col("id").alias("a"), "b").distinct()
+    return small, joined
 
 
 @finished
@@ -226,14 +256,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     sets = sketched.filter("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     sets = written(sets, "near-duplicates")
 
-    met = _buckets(sets).join(sets.select("id", "n", F.col("sketch").alias("tokens")), "id")
-    could = _compared(met, _could_link, SKETCH_OVERLAP)
+    met, joined = _buckets(sets)
+    met = met.join(sets.select("id", "n", F.col("sketch").alias("tokens")), "id")
+    could = _compared(met, _could_link, SKETCH_OVERLAP).unionByName(joined)
     clusters = written(connected_components(could), "near-duplicates")
-    sizes = clusters.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    placed = _in_blocks(clusters, "root", sizes)
-    # Repeated keys with different texts take part with each text; the cluster holds them all.
-    whole = rows.join(placed, "id").select("id", "text", "bucket").mapInArrow(_whole_sets, "id long, bucket long, n long, tokens array<long>")
-    links = _compared(whole, _links, 1 << 40)
+    sizes = written(clusters.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "near-duplicates")
+
+    def linked(placed: DataFrame) -> DataFrame:
+        # Repeated keys with different texts take part with each text; the cluster holds them all.
+        whole = rows.join(placed, "id").select("id", "text", "bucket").mapInArrow(_whole_sets, "id long, bucket long, n long, tokens array<long>")
+        return written(_compared(whole, _links, 1 << 40), "near-duplicates")
+
+    links = linked(_in_blocks(clusters, sizes))
+    if not sizes.filter(F.col("size") > BLOCK).isEmpty():
+        links = links.unionByName(linked(_not_connected(clusters, sizes, links)))
     roots = connected_components(links)
 
     named = sets.select(*same, F.col("id").alias("first")).join(roots.withColumnRenamed("id", "first"), "first", "left")

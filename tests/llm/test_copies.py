@@ -65,9 +65,10 @@ def shingles(text):
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-@pytest.mark.parametrize("block", [2, 512])
-def test_near_duplicates(docs, rows, block, monkeypatch):
+@pytest.mark.parametrize(("block", "anchors"), [(2, 0), (2, 1), (512, 64)])
+def test_near_duplicates(docs, rows, block, anchors, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", anchors)
     sets = [(key, shingles(text)) for key, text, _ in rows]
     root = {key: key for key, _ in sets if key is not None}
     for _ in sets:
