@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkmill.llm import wordscan
 from sparkmill.llm.shared import labelled_sample
@@ -76,18 +77,23 @@ def _class_counts(sample: DataFrame) -> np.ndarray:
     """In how many texts of class 0 and 1 each bucket occurs; the last column counts the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, (1 << BUCKET_BITS) + 1), dtype=np.int32)
         every = np.ones(1 << BUCKET_BITS, dtype=bool)
         for batch in batches:
             label = batch.column(1).to_numpy()
             row, bucket = _present(batch.column(0), every)
-            for y in (0, 1):
-                total[y, :-1] += np.bincount(bucket[label[row] == y], minlength=1 << BUCKET_BITS).astype(np.int32)
-                total[y, -1] += int((label == y).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
-
-    parts = sample.repartition(8).mapInArrow(count, "counts binary").toLocalIterator()
-    return sum((np.frombuffer(r["counts"], np.int32).reshape(2, -1).astype(np.int64) for r in parts), np.zeros((2, (1 << BUCKET_BITS) + 1), np.int64))
+            # Each text also counts under a bucket of its own beyond the last.
+            bucket, label = np.append(bucket, np.full(len(label), 1 << BUCKET_BITS)), np.append(label[row], label)
+            texts = np.bincount(bucket)
+            held = np.flatnonzero(texts)
+            ones = np.bincount(bucket, label)[held].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(texts[held] - ones), pa.array(ones)], names=["bucket", "zeros", "ones"])
+
+    # At most one row per bucket reaches the driver.
+    counted = sample.mapInArrow(count, "bucket long, zeros long, ones long").groupBy("bucket")
+    table = counted.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
+    total = np.zeros((2, (1 << BUCKET_BITS) + 1), dtype=np.int64)
+    total[:, table["bucket"].to_numpy()] = table["zeros"].to_numpy(), table["ones"].to_numpy()
+    return total
 
 
 def _regress(row: np.ndarray, feature: np.ndarray, ratio: np.ndarray, label: np.ndarray, steps: int = 300, decay: float = 2e-4) -> tuple[np.ndarray, float]:
