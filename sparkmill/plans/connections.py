@@ -52,9 +52,12 @@ TRAIN_FRACTION = 0.7
 
 def split_lines(log: DataFrame, keep: list[str]) -> DataFrame:
     """``keep..., text, parts, n_fields``: each line without one trailing CR,
-    split at every comma (no quoting, no trimming)."""
+    split at every comma (no quoting, no trimming).
+
+    The one-element ``explode`` keeps the optimiser from copying the split into
+    every filter and column that uses a field, so each line is split once."""
     stripped = log.select(*keep, strip_one_cr(F.col("line")).alias("text"))
-    parts = stripped.select(*keep, "text", F.split(F.col("text"), ",", -1).alias("parts"))
+    parts = stripped.select(*keep, "text", F.explode(F.array(F.split(F.col("text"), ",", -1))).alias("parts"))
     return parts.withColumn("n_fields", F.size("parts"))
 
 

@@ -41,3 +41,8 @@ def test_scans_read_only_the_columns_they_need(spark, sf001):
 def test_rating_validity_is_pushed_to_the_scan(spark, sf001):
     plan = ratings.movie_rating_stats(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,1), LessThanOrEqual(rating,5)]" in plan
+
+
+def test_connection_lines_are_split_once(spark, sf001):
+    plan = connections.service_traffic_stats(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
