@@ -73,6 +73,11 @@ class Templates:
             self.words.append(words)
             self.need.append(need)
             prefix += [(w, t) for w in words[: len(words) - need + 1]]
+        # Notices of one family differ in a word or two: the text of a relative alone meets the template.
+        self.relatives = [
+            {u for u, other in enumerate(self.words) if u != t and len(set(words) & set(other)) >= self.need[t]}
+            for t, words in enumerate(self.words)
+        ]
         prefix.sort()
         self.prefix = np.array([w for w, _ in prefix], dtype=np.uint64)
         self.holders: dict[int, list[int]] = {}
@@ -160,10 +165,10 @@ def _scan_run(run: wordscan.Words, wanted: Templates, spoken: list[tuple[np.ndar
             words = set(hashes[begins[k] : begins[k + 1]].tolist())
             r = int(row[begins[k]])
             met = list(wanted.match(words, set(hashes[rare[block == k]].tolist())))
-            best = max((share for _, share in met), default=0.0)
-            # Notices of one family differ in a word or two: a line gets the closest one.
-            labels[r].update(wanted.labels[t] for t, share in met if share == best)
-            score[r] = max(score[r], best)
+            for t, share in met:
+                if not any(u in wanted.relatives[t] and closer > share for u, closer in met):
+                    labels[r].add(wanted.labels[t])
+                score[r] = max(score[r], share)
     counts = np.diff(run.first).tolist()
     return [
         (counts[i], len(places[i]), min(places[i], default=None), max(places[i], default=None), ",".join(sorted(base[i])), ",".join(sorted(labels[i])), score[i])

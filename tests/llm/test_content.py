@@ -55,6 +55,18 @@ def test_licenses(spark):
     assert (got[6]["n_base"], got[6]["base_labels"]) == (3, "cc-by,gpl")
 
 
+def test_every_license_of_a_text_counts(spark):
+    send_package(spark)
+    # Made-up notices.
+    texts = {
+        "Released under the MIT License. Licensed under the Apache License, Version 2.": "apache-2.0,mit",
+        "Licensed under CC BY-SA 4.0. Released under the MIT License.": "cc-by,cc-by-sa,mit",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(table).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 @pytest.mark.parametrize(("job", "label", "least"), [(queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.97)])
 def test_classifiers_on_held_out_labels(spark, data_root, job, label, least):
     folder = f"{data_root}/sf0.1"
