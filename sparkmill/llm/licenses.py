@@ -1,11 +1,12 @@
 """Find licence notices: phrases word by word, and templates by set similarity.
 
-A line is a text block.  It meets a template when it holds at least
-``THRESHOLD`` of the template's distinct words.  This is an exact similarity
-join: template words are ordered by how rare they are in the whole corpus, and
-a line can only qualify if it holds one of the few rarest (prefix filter), has
-enough words (length filter) and has enough template words left behind the
-first shared one (positional filter).  Only such lines are compared in full.
+A text block is a run of words little longer than the template, wherever lines
+break.  It meets the template when it holds at least ``THRESHOLD`` of the
+template's distinct words.  This is an exact similarity join: template words
+are ordered by how rare they are in the whole corpus, and a run can only
+qualify if it holds one of the few rarest, behind which enough template words
+are left (prefix and positional filter), and holds enough template words with
+repeats counted (length filter).  Only such runs are compared in full.
 """
 
 from __future__ import annotations
@@ -62,40 +63,64 @@ def word_frequencies(docs: DataFrame, words: np.ndarray, text: str = "text") ->
 
 
 class Templates:
-    """Templates as word lists from the rarest word to the most frequent, with their prefixes."""
+    """Templates as sets of words, with the rare words of which a match needs one."""
 
     def __init__(self, templates: dict[str, str], threshold: float, frequency: dict[int, int]):
         self.labels = list(templates.values())
-        self.words, self.need, prefix = [], [], []
-        for t, template in enumerate(templates):
-            words = sorted(set(_hashes(template).tolist()), key=lambda w: (frequency.get(w, 0), w))
+        spoken = [_hashes(template).tolist() for template in templates]
+        self.known = np.array(sorted({w for words in spoken for w in words}), dtype=np.uint64)
+        self.holds = np.zeros((len(spoken), len(self.known)), dtype=bool)
+        self.rare = np.zeros_like(self.holds)
+        self.size, self.need, self.reach = [], [], []
+        for t, said in enumerate(spoken):
+            words = sorted(set(said), key=lambda w: (frequency.get(w, 0), w))
             need = max(1, math.ceil(threshold * len(words) - 1e-9))
-            self.words.append(words)
+            self.size.append(len(words))
             self.need.append(need)
-            prefix += [(w, t) for w in words[: len(words) - need + 1]]
+            # As many words may stand between those of a notice as may be missing.
+            self.reach.append(math.ceil(len(said) / threshold - 1e-9))
+            at = np.searchsorted(self.known, np.array(words, dtype=np.uint64))
+            self.holds[t, at] = True
+            self.rare[t, at[: len(words) - need + 1]] = True
         # Notices of one family differ in a word or two: the text of a relative alone meets the template.
         self.relatives = [
-            {u for u, other in enumerate(self.words) if u != t and len(set(words) & set(other)) >= self.need[t]}
-            for t, words in enumerate(self.words)
+            [u for u in range(len(spoken)) if u != t and (self.holds[t] & self.holds[u]).sum() >= self.need[t]]
+            for t in range(len(spoken))
         ]
-        prefix.sort()
-        self.prefix = np.array([w for w, _ in prefix], dtype=np.uint64)
-        self.holders: dict[int, list[int]] = {}
-        for w, t in prefix:
-            self.holders.setdefault(w, []).append(t)
-
-    def match(self, line: set[int], shared: set[int]) -> Iterator[tuple[int, float]]:
-        """Templates that a line meets, given the prefix words it holds, and the share of words it has."""
-        for t in sorted({t for word in shared for t in self.holders[word]}):
-            words, need = self.words[t], self.need[t]
-            if len(line) < need:
-                continue
-            first = next(i for i, w in enumerate(words) if w in line)
-            if len(words) - first < need:
+
+    def match(self, hashes: np.ndarray, first: np.ndarray) -> list[dict[int, tuple[int, float]]]:
+        """For each template, the runs of words that meet it.
+
+        ``first`` bounds the texts among the words.  A run is named by its first
+        template word and gives its last one and the share of words it holds.
+        """
+        spot = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        place = np.flatnonzero(self.known[spot] == hashes)
+        word = spot[place]
+        stop = first[np.searchsorted(first, place, side="right")]
+        met: list[dict[int, tuple[int, float]]] = []
+        for t, need in enumerate(self.need):
+            met.append({})
+            own = self.holds[t, word]
+            at, which = place[own], word[own]
+            rare = np.concatenate([[0], np.cumsum(self.rare[t, which])])
+            if not rare[-1]:
                 continue
-            have = sum(w in line for w in words[first:])
-            if have >= need:
-                yield t, have / len(words)
+            begin = np.arange(len(at))
+            end = np.searchsorted(at, np.minimum(at + self.reach[t], stop[own]))
+            for i in np.flatnonzero((end - begin >= need) & (rare[end] > rare[begin])).tolist():
+                have = len(set(which[i : end[i]].tolist()))
+                if have >= need:
+                    met[t][int(at[i])] = int(at[end[i] - 1]), have / self.size[t]
+        return met
+
+    def closer(self, met: list[dict[int, tuple[int, float]]], t: int, begin: int, last: int, share: float) -> bool:
+        """Whether a relative of a template is closer to a run that covers the same words."""
+        return any(
+            start in met[u] and met[u][start][0] >= last and met[u][start][1] > share
+            for u in self.relatives[t]
+            for start in range(last - self.reach[u] + 1, begin + 1)
+        )
 
 
 def scan_licenses(
@@ -107,7 +132,7 @@ def scan_licenses(
     Returns ``key``, ``n_words``, ``n_base`` (places of all phrases),
     ``first_word`` and ``last_word`` (smallest and largest start of a phrase,
     null without one), ``base_labels``, ``labels`` (with those of templates)
-    and ``score``, the largest share of a template's words in one line, or 1
+    and ``score``, the largest share of a template's words in one run, or 1
     with a phrase.  A null or empty text has no words, no labels and score 0.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
@@ -151,24 +176,13 @@ def _scan_run(run: wordscan.Words, wanted: Templates, spoken: list[tuple[np.ndar
             places[r].append(word - int(run.first[r]))
 
     labels, score = [set(x) for x in base], [float(bool(x)) for x in base]
-    spot = np.minimum(np.searchsorted(wanted.prefix, hashes), len(wanted.prefix) - 1)
-    rare = np.flatnonzero(wanted.prefix[spot] == hashes)
-    if len(rare):
-        breaks = np.flatnonzero(run.text == 10)
-        line = np.searchsorted(breaks, run.start)
-        row = np.searchsorted(run.first, np.arange(len(hashes)), side="right") - 1
-        new = np.ones(len(hashes), dtype=bool)
-        new[1:] = (np.diff(line) != 0) | (np.diff(row) != 0)
-        begins = np.append(np.flatnonzero(new), len(hashes))
-        block = np.searchsorted(begins, rare, side="right") - 1
-        for k in np.unique(block):
-            words = set(hashes[begins[k] : begins[k + 1]].tolist())
-            r = int(row[begins[k]])
-            met = list(wanted.match(words, set(hashes[rare[block == k]].tolist())))
-            for t, share in met:
-                if not any(u in wanted.relatives[t] and closer > share for u, closer in met):
-                    labels[r].add(wanted.labels[t])
-                score[r] = max(score[r], share)
+    met = wanted.match(hashes, run.first)
+    for t, label in enumerate(wanted.labels):
+        for begin, (last, share) in met[t].items():
+            r = int(np.searchsorted(run.first, begin, side="right")) - 1
+            score[r] = max(score[r], share)
+            if label not in labels[r] and not wanted.closer(met, t, begin, last, share):
+                labels[r].add(label)
     counts = np.diff(run.first).tolist()
     return [
         (counts[i], len(places[i]), min(places[i], default=None), max(places[i], default=None), ",".join(sorted(base[i])), ",".join(sorted(labels[i])), score[i])

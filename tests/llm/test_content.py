@@ -45,12 +45,14 @@ def test_licenses(spark):
         4: None,
         5: "",
         6: "GNU General Public License, cc by cc-by",
+        7: "released license mit the\nother",
     }
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: r for r in licenses.scan_licenses(table).collect()}
     assert (got[1]["n_base"], got[1]["first_word"], got[1]["last_word"], got[1]["labels"]) == (2, 3, 8, "cc-by,cc-by-nc,reserved")
     assert (got[2]["n_base"], got[2]["first_word"], got[2]["labels"], got[2]["score"]) == (0, None, "mit", 1.0)
-    assert (got[3]["labels"], got[3]["score"]) == ("mit", 0.8)
+    assert (got[3]["labels"], got[3]["score"]) == ("mit", 1.0)
+    assert (got[7]["labels"], got[7]["score"]) == ("mit", 0.8)
     assert [(got[k]["n_words"], got[k]["labels"], got[k]["score"]) for k in (4, 5)] == [(0, "", 0.0)] * 2
     assert (got[6]["n_base"], got[6]["base_labels"]) == (3, "cc-by,gpl")
 
@@ -61,6 +63,20 @@ def test_every_license_of_a_text_counts(spark):
     texts = {
         "Released under the MIT License. Licensed under the Apache License, Version 2.": "apache-2.0,mit",
         "Licensed under CC BY-SA 4.0. Released under the MIT License.": "cc-by,cc-by-sa,mit",
+        "Licensed under CC BY-NC 4.0. Licensed under CC BY-SA 4.0.": "cc-by,cc-by-nc,cc-by-sa",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(table).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_licenses_across_line_breaks(spark):
+    send_package(spark)
+    # Made-up texts: wrapped notices, and the words of one scattered over a line.
+    texts = {
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "# This Source Code Form\n# is subject to the\n# terms of the Mozilla\n# Public License": "mpl",
+        "released " + "so " * 20 + "under the " + "so " * 20 + "mit " + "so " * 20 + "license": "",
     }
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(table).collect()}
