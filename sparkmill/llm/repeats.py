@@ -199,17 +199,21 @@ def _repeats_in_buckets(around: DataFrame, length: int) -> DataFrame:
     schema = "gram long, name long, `from` long, `to` long"
     width = 1 << (length - GRAM).bit_length()
     while True:
-        sizes = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.max(F.octet_length("around")).alias("bytes"))
-        large = written(sizes.filter((F.col("rows") > BUCKET_ROWS) & (F.col("bytes") > length)).select("bucket"), "repeats")
+        sizes = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
+        large = written(sizes.filter(F.col("rows") > BUCKET_ROWS).select("bucket"), "repeats")
         final = large.isEmpty()
         small = rest if final else rest.join(large, "bucket", "left_anti").select(rest.columns)
-        # Strings of a bucket refined to the end are all equal: any two rows prove the repeat.
         ready = small.repartition("bucket").sortWithinPartitions("bucket")
         parts = ready.mapInArrow(_repeated_parts(length), schema)
         found = parts if found is None else found.unionByName(parts)
+        if not final:
+            rest = rest.join(large, "bucket", "left_semi").select(rest.columns)
+            if width == 1:
+                # Strings of a bucket refined to the end are all equal, so every one of a large bucket repeats.
+                found = found.unionByName(rest.select("gram", "name", F.col("shift").alias("from"), (F.col("shift") + length).alias("to")))
+                final = True
         if final:
             return found.groupBy("gram", "name").agg(F.min("from").alias("from"), F.max("to").alias("to"))
-        rest = rest.join(large, "bucket", "left_semi").select(rest.columns)
         width //= 2
         rest = written(rest.mapInArrow(_refine(length, width), rest.schema), "repeats")
 

@@ -105,6 +105,30 @@ def test_repeated_spans(spark, bucket_rows, monkeypatch):
         assert got[d]["kept_sha256"] == hashlib.sha256(left).hexdigest()
 
 
+def test_large_buckets_of_equal_strings_are_not_compared(spark, monkeypatch):
+    compare = repeats._repeated_parts
+
+    def small_only(length):
+        parts = compare(length)
+
+        def check(batches):
+            held = list(batches)
+            buckets = [b for batch in held for b in batch.column("bucket").to_pylist()]
+            assert all(buckets.count(b) <= 2 for b in set(buckets))
+            yield from parts(iter(held))
+
+        return check
+
+    monkeypatch.setattr(repeats, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(repeats, "_repeated_parts", small_only)
+    send_package(spark)
+    # Made-up texts: one passage in different surroundings.
+    shared = words(30)[:120]
+    table = spark.createDataFrame([(i, f"{i * 7919} {shared} {i * 104729}") for i in range(6)], "doc_id long, text string")
+    for r in repeats.repeated_spans(table, 100).collect():
+        assert sum(s["to"] - s["from"] for s in r["spans"]) >= 120
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (exact_dedup.exact_duplicates, near_duplicates.near_duplicates, repeats.repeated_spans):
