@@ -8,9 +8,10 @@ texts as splitters would not fit the driver; many texts with one beginning are
 thereby still spread evenly.
 
 A text with very many copies would fill one task.  Texts are therefore counted
-first (by that hash), and the few that hold more than one part in
-``MOST_HEAVY`` of the rows are sorted in ``SLICES`` slices each, whose results
-a second, tiny aggregate joins.
+first (by that hash, and where very many rows share it, by a hash of the whole
+text), and the few that hold more than one part in ``MOST_HEAVY`` of the rows
+are sorted in ``SLICES`` slices each, whose results a second, tiny aggregate
+joins.
 """
 
 from __future__ import annotations
@@ -43,8 +44,14 @@ def _runs(docs: DataFrame, text: str, key: str, keep: str) -> DataFrame:
     rows = rows.withColumn("hash", F.xxhash64(F.octet_length("text"), *ends))
 
     limit = max(WHOLE_RUN, docs.count() // MOST_HEAVY)
-    heavy = rows.groupBy("hash").count().filter(F.col("count") > limit).select("hash", F.lit(True).alias("heavy"))
-    # Fewer than MOST_HEAVY hashes can pass the limit, so this side is always small.
+    # Fewer than MOST_HEAVY hashes can pass the limit, so both broadcast sides are always small.
+    common = written(rows.groupBy("hash").count().filter(F.col("count") > limit).select("hash"), "exact-dedup")
+    # Pages of one source can share length, header and footer: only the whole text tells them apart.
+    whole = F.xxhash64(fold_ascii(F.col("text")))
+    heavy = rows.join(F.broadcast(common), "hash").select(whole.alias("hash")).groupBy("hash").count()
+    heavy = heavy.filter(F.col("count") > limit).select("hash", F.lit(True).alias("heavy"))
+    rows = rows.join(F.broadcast(common.withColumn("common", F.lit(True))), "hash", "left")
+    rows = rows.withColumn("hash", F.when(F.col("common"), whole).otherwise(F.col("hash"))).drop("common")
     slice_ = F.when(F.col("heavy"), F.pmod(F.xxhash64("id"), F.lit(SLICES))).otherwise(F.lit(-1))
     rows = rows.join(F.broadcast(heavy), "hash", "left").withColumn("slice", slice_).drop("heavy")
     rows = rows.withColumn("prefix", fold_ascii(F.substring("text", 1, PREFIX_CHARS)))

@@ -54,6 +54,17 @@ def test_exact_duplicates(docs, rows, keep, whole_run, monkeypatch):
         assert len(kept) == 1 and kept[0]["doc_id"] == kept[0]["keep_id"]
 
 
+def test_only_copies_are_sliced(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "WHOLE_RUN", 3)
+    # Made-up pages with one length, header and footer; the last is there five times.
+    pages = ["head " * 50 + f"{min(i, 20):03}" + " foot" * 50 for i in range(25)]
+    table = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    runs = exact_dedup._runs(table, "text", "doc_id", "largest").collect()
+    assert {r["id"] for r in runs if r["slice"] >= 0} == set(range(20, 25))
+    sizes = {r["doc_id"]: r["group_size"] for r in exact_dedup.exact_duplicates(table).collect()}
+    assert sizes == {i: 1 if i < 20 else 5 for i in range(25)}
+
+
 def test_without_duplicates_keeps_columns(docs, rows):
     kept = exact_dedup.without_duplicates(docs)
     assert kept.columns == docs.columns
