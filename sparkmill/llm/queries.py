@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmill.llm import chat, decontaminate, exact_dedup, licenses, near_duplicates, packing, quality, repeats, sharding, toxicity
+from sparkmill.llm import (
+    chat, decontaminate, divergence, exact_dedup, licenses, near_duplicates, packing, quality, quality_rules, repeats, sharding,
+    toxicity,
+)
 from sparkmill.llm.shared import read_table
 from sparkmill.session import new_run_dir
 
@@ -106,3 +109,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.repeated_spans(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether fixed limits and learned rules keep it."""
+    return quality_rules.judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and each source's most typical terms."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
