@@ -2,7 +2,7 @@
 
 A text block is a run of words little longer than the template, wherever lines
 break.  It meets the template when it holds at least ``THRESHOLD`` of the
-template's distinct words.  This is an exact similarity join: template words
+template's distinct words, the one that names the licence among them.  This is an exact similarity join: template words
 are ordered by how rare they are in the whole corpus, and a run can only
 qualify if it holds one of the few rarest, behind which enough template words
 are left (prefix and positional filter), and holds enough template words with
@@ -34,6 +34,8 @@ TEMPLATES = {
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "This work is dedicated to the public domain under CC0": "cc0",
 }
+#: Words that name a licence: a notice whose template holds one must hold it too.
+NAMES = {"apache", "cc0", "mit", "mozilla", "nc", "sa"}
 THRESHOLD = 0.8
 
 
@@ -63,15 +65,16 @@ def word_frequencies(docs: DataFrame, words: np.ndarray, text: str = "text") ->
 
 
 class Templates:
-    """Templates as sets of words, with the rare words of which a match needs one."""
+    """Templates as sets of words, with the rare words of which a match needs one, and the names that it needs."""
 
-    def __init__(self, templates: dict[str, str], threshold: float, frequency: dict[int, int]):
+    def __init__(self, templates: dict[str, str], threshold: float, frequency: dict[int, int], names: set[str]):
         self.labels = list(templates.values())
         spoken = [_hashes(template).tolist() for template in templates]
         self.known = np.array(sorted({w for words in spoken for w in words}), dtype=np.uint64)
         self.holds = np.zeros((len(spoken), len(self.known)), dtype=bool)
         self.rare = np.zeros_like(self.holds)
-        self.size, self.need, self.reach = [], [], []
+        self.size, self.need, self.reach, self.names = [], [], [], []
+        names = {int(_hashes(name)[0]) for name in names}
         for t, said in enumerate(spoken):
             words = sorted(set(said), key=lambda w: (frequency.get(w, 0), w))
             need = max(1, math.ceil(threshold * len(words) - 1e-9))
@@ -81,6 +84,7 @@ class Templates:
             self.reach.append(math.ceil(len(said) / threshold - 1e-9))
             at = np.searchsorted(self.known, np.array(words, dtype=np.uint64))
             self.holds[t, at] = True
+            self.names.append(set(at[[w in names for w in words]].tolist()))
             self.rare[t, at[: len(words) - need + 1]] = True
         # Notices of one family differ in a word or two: the text of a relative alone meets the template.
         self.relatives = [
@@ -109,9 +113,9 @@ class Templates:
             begin = np.arange(len(at))
             end = np.searchsorted(at, np.minimum(at + self.reach[t], stop[own]))
             for i in np.flatnonzero((end - begin >= need) & (rare[end] > rare[begin])).tolist():
-                have = len(set(which[i : end[i]].tolist()))
-                if have >= need:
-                    met[t][int(at[i])] = int(at[end[i] - 1]), have / self.size[t]
+                have = set(which[i : end[i]].tolist())
+                if len(have) >= need and self.names[t] <= have:
+                    met[t][int(at[i])] = int(at[end[i] - 1]), len(have) / self.size[t]
         return met
 
     def closer(self, met: list[dict[int, tuple[int, float]]], t: int, begin: int, last: int, share: float) -> bool:
@@ -125,7 +129,7 @@ class Templates:
 
 def scan_licenses(
     docs: DataFrame, text: str = "text", key: str = "doc_id", phrases: dict[str, str] | None = None,
-    templates: dict[str, str] | None = None, threshold: float = THRESHOLD,
+    templates: dict[str, str] | None = None, threshold: float = THRESHOLD, names: set[str] | None = None,
 ) -> DataFrame:
     """Licence phrases and notices of every document.
 
@@ -133,12 +137,14 @@ def scan_licenses(
     ``first_word`` and ``last_word`` (smallest and largest start of a phrase,
     null without one), ``base_labels``, ``labels`` (with those of templates)
     and ``score``, the largest share of a template's words in one run, or 1
-    with a phrase.  A null or empty text has no words, no labels and score 0.
+    with a phrase.  A null or empty text has no words, no labels and score 0;
+    repeated rows each give a row.  A template's words may vary up to the
+    threshold, but not those of ``names``, which tell one licence from another.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
     vocabulary = np.unique(np.concatenate([_hashes(t) for t in templates]))
     counts = word_frequencies(docs, vocabulary, text)
-    wanted = Templates(templates, threshold, dict(zip(vocabulary.tolist(), counts.tolist(), strict=True)))
+    wanted = Templates(templates, threshold, dict(zip(vocabulary.tolist(), counts.tolist(), strict=True)), NAMES if names is None else names)
     spoken = [(_hashes(p), label) for p, label in phrases.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,55 @@ def test_licenses_across_line_breaks(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_a_license_is_named_by_its_own_word(spark):
+    send_package(spark)
+    # Made-up notices that differ from a template in the one word that matters.
+    texts = {
+        "Licensed under CC BY 4.0.": "cc-by",
+        "Released under the BSD License": "",
+        "Released under the GNU General Public License": "gpl",
+        "Released under the Apache License, Version 2.0.": "apache-2.0",
+        "This Source Code Form is subject to the terms of the Eclipse Public License": "",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(table).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def plain_labels(text):
+    """Labels by comparing every run of words with every template."""
+    said, out = words(text), set()
+    met = {}
+    for template, label in licenses.TEMPLATES.items():
+        wanted = words(template)
+        need, reach = -(-len(set(wanted)) * 4 // 5), -(-len(wanted) * 5 // 4)
+        names = {w for w in wanted if w.decode() in licenses.NAMES}
+        for i, word in enumerate(said):
+            run = said[i : i + reach]
+            have = set(run) & set(wanted)
+            if word in have and len(have) >= need and names <= have:
+                last = max(j for j, w in enumerate(run) if w in have) + i
+                met.setdefault((template, label), []).append((i, last, len(have) / len(set(wanted))))
+    for (template, label), found in met.items():
+        for i, last, share in found:
+            relatives = (
+                r for (other, _), runs in met.items() if other != template
+                and len(set(words(other)) & set(words(template))) >= -(-len(set(words(template))) * 4 // 5) for r in runs
+            )
+            if not any(a <= i and b >= last and s > share for a, b, s in relatives):
+                out.add(label)
+    joined = b" " + b" ".join(said) + b" "
+    out |= {label for phrase, label in licenses.PHRASES.items() if b" " + phrase.encode() + b" " in joined}
+    return ",".join(sorted(out))
+
+
+def test_licenses_equal_a_full_comparison(spark, sf01):
+    docs = read_table(spark, sf01, "documents").select("doc_id", "text")
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert any(got.values()) and got == {k: plain_labels(t) for k, t in texts.items()}
+
+
 @pytest.mark.parametrize(("job", "label", "least"), [(queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.97)])
 def test_classifiers_on_held_out_labels(spark, data_root, job, label, least):
     folder = f"{data_root}/sf0.1"
