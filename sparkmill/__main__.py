@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from sparkmill.plans import connections, numbers, points, ratings, words
+from sparkmill.plans import connections, movies, numbers, points, ratings, words
 
-MODULES = {"words": words, "numbers": numbers, "points": points, "ratings": ratings, "connections": connections}
+MODULES = {"words": words, "numbers": numbers, "points": points, "ratings": ratings, "movies": movies, "connections": connections}
 
 
 def jobs() -> dict[str, object]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmill.functions.hashing import key_hash_fraction
-from sparkmill.functions.parse import integer_text, strip_one_cr
+from sparkmill.functions.parse import finite_double, integer_text, strip_one_cr
 from sparkmill.operators import classify
 from sparkmill.operators.evaluation import accuracy, area_under_roc
 from sparkmill.operators.relational import head_rows, value_counts
@@ -479,3 +479,45 @@ def svm_train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.createDataFrame(
         [(n_train, acc["n"], acc["accuracy"], auc)], "n_train bigint, n_test bigint, accuracy double, auc double"
     )
+
+
+# Fields that name something; the others before the label are counts, sizes, times, rates and flags.
+TEXT_FIELDS = ["protocol_type", "service", "flag"]
+NUMBER_FIELDS = [f for f in CONN_FIELDS[:-1] if f not in TEXT_FIELDS]
+
+
+def _class_features(rows: DataFrame) -> DataFrame:
+    """Number fields on a logarithmic scale, 0 where they hold something else; text fields stay."""
+    numbers = {f: F.coalesce(finite_double(F.col(f).cast("string")), F.lit(0.0)) for f in NUMBER_FIELDS}
+    return rows.withColumns(numbers).withColumns({f: F.signum(f) * F.log1p(F.abs(f)) for f in NUMBER_FIELDS})
+
+
+def classify_attack_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``line_no, label, predicted_label``: the kind of traffic of every test record,
+    named by a classifier of all 41 fields that was trained on the train records.
+
+    The test records per label and predicted label go to ``<out_dir>/confusion``,
+    which must not exist yet.
+    """
+    others = [f for f in CONN_FIELDS if f not in FEATURES]
+    rows = with_train_flag(typed_records(_log(spark, data_dir), extra=others))
+    rows = _class_features(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = classify.classes_fit(rows.filter("in_train"), TEXT_FIELDS, NUMBER_FIELDS, "label")
+        base = out_dir or new_run_dir(spark, "classify_attack_types")
+        named = classify.classes_predict(model, rows.filter("not in_train")).select("line_no", "label", "predicted_label")
+        named.write.parquet(base + "/predictions")
+    finally:
+        rows.unpersist()
+    named = spark.read.parquet(base + "/predictions")
+    named.groupBy("label", "predicted_label").agg(F.count(F.lit(1)).alias("n")).write.parquet(base + "/confusion")
+    return named
+
+
+def save_traffic_model(log: DataFrame, path: str) -> None:
+    """Train the normal-traffic classifier on all typed records of a log and save it in the new folder ``path``."""
+    rows = typed_records(log).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classify.svm_fit(rows, FEATURES, "new_label", max_iter=100, reg=0.0).save(path)
+    finally:
+        rows.unpersist()

@@ -46,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_run_dir`` named for this run, once its last reader is done."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
     """Committed snapshot folders of the versioned table at ``path``.
 
@@ -275,12 +281,3 @@ def read_as_of(spark: SparkSession, path: str, version: int, schema: str) -> Dat
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(committed_versions(spark, path)[max(versions)])
-
-
-def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """An append-only table: the union of all committed parts, one folder
-    per part number (a part committed twice is read once)."""
-    folders = list(committed_versions(spark, path).values())
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)

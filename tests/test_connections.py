@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmill.operators import evaluation
+from sparkmill.operators import classify, evaluation
 from sparkmill.plans import connections
 
 
@@ -111,3 +111,28 @@ def test_quantiles_within_rank_error(spark, sf01):
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             x = got.loc[service, col]
             assert (v < x).sum() < (q + 0.01) * n and (v <= x).sum() >= (q - 0.01) * n
+
+
+def test_attack_types_are_named_from_all_fields(spark, sf01, scratch):
+    out = f"{scratch}/attack-types"
+    named = connections.classify_attack_types(spark, sf01, out_dir=out)
+    rows = named.collect()
+    split = connections.with_train_flag(connections.typed_records(spark.read.parquet(f"{sf01}/conn_log.parquet"), extra=["label"])).collect()
+    assert {r["line_no"]: r["label"] for r in rows} == {r["line_no"]: r["label"] for r in split if not r["in_train"]}
+    assert {r["predicted_label"] for r in rows} <= {r["label"] for r in split if r["in_train"]}
+    assert sum(r["label"] == r["predicted_label"] for r in rows) >= 0.85 * len(rows)
+    counted = {(r["label"], r["predicted_label"]): r["n"] for r in spark.read.parquet(out + "/confusion").collect()}
+    assert sum(counted.values()) == len(rows)
+
+
+def test_records_with_unseen_values_get_a_label(spark):
+    # Made-up records: the service alone tells the kind.
+    def record(service, label, size="7"):
+        return {"line_no": 1, **dict.fromkeys(connections.CONN_FIELDS, "0"), "service": service, "label": label, "src_bytes": size}
+
+    train = spark.createDataFrame([record("a", "x."), record("b", "y."), record("b", "y.")] * 30)
+    new = spark.createDataFrame([record("a", "x."), record("never seen", "z.", "-"), record("b", "y.", "99999999999")])
+    texts, numbers = connections.TEXT_FIELDS, connections.NUMBER_FIELDS
+    model = classify.classes_fit(connections._class_features(train), texts, numbers, "label")
+    named = [r["predicted_label"] for r in classify.classes_predict(model, connections._class_features(new)).collect()]
+    assert named[0] == "x." and named[1] in ("x.", "y.") and named[2] == "y."

@@ -7,8 +7,10 @@ import os
 import uuid
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from sparkmill.operators import classify
 from sparkmill.plans import connections, ratings, words
 from sparkmill.sources.tables import ChangeLog
 from sparkmill.streaming import jobs
@@ -81,3 +83,19 @@ def test_change_log_compaction_keeps_the_latest_row_per_key(spark, scratch):
     log.append(spark.createDataFrame([("a", 2)], "k string, n bigint"), 1)  # a replayed batch is not logged twice
     assert {tuple(r) for r in log.view().collect()} == {("a", 9), ("b", 7), ("c", 6)}
     assert {tuple(r) for r in log.view(as_of=3).collect()} == {("a", 2), ("b", 1), ("c", 5)}
+
+
+def test_scores_of_a_restarted_stream_come_from_one_saved_model(spark, scratch, odd):
+    log = spark.read.parquet(f"{odd}/conn_log.parquet")
+    model = os.path.join(scratch, f"model-{uuid.uuid4().hex[:8]}")
+    connections.save_traffic_model(log, model)
+
+    def job(spark, paths, schema):
+        return jobs.stream_score_connections(spark, paths, schema, model)
+
+    result, _ = _run_twice(spark, scratch, odd, "conn_log", ["line_no"], "line_no", job)
+    want = classify.svm_predict(PipelineModel.load(model), connections.typed_records(log)).select("line_no", "new_label", "margin", "prediction")
+    got = sorted(map(tuple, result.collect()))
+    assert got and got == sorted(map(tuple, want.collect()))
+    assert all((margin > 0) == bool(prediction) for _, _, margin, prediction in got)
+    assert sum(label == prediction for _, label, _, prediction in got) >= 0.85 * len(got)
