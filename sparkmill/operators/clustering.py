@@ -43,6 +43,33 @@ def fixed_starts(k: int) -> list[Centroid]:
     return [(float((10 + 37 * i) % 100), float((20 + 61 * i) % 100)) for i in range(k)]
 
 
+def spread_starts(points: DataFrame, k: int, seeds: list[int], key: str = "point_id") -> dict[int, list[Centroid]]:
+    """For every seed, k distinct points, each likelier the greater its squared
+    distance to the nearest point drawn before (k-means++).
+
+    Each point draws a waiting time from its key, the seed and the number of the
+    draw, shorter the greater its weight; the first to arrive is taken.  That
+    makes a draw one small aggregate for all seeds, and the row order has no
+    influence.  The first points of a longer series are those of a shorter one.
+    """
+    starts: dict[int, list[Centroid]] = {seed: [] for seed in seeds}
+    for i in range(k):
+        firsts = []
+        for seed in seeds:
+            hashed = F.xxhash64(F.lit(seed), F.lit(i), F.col(key))
+            # A number above 0 and at most 1.
+            chance = (F.shiftrightunsigned(hashed, 11) + 1) / F.lit(float(1 << 53))
+            weight = F.expr(nearest_sql(starts[seed])).getField("d2") if i else F.lit(1.0)
+            arrival = F.when(weight > 0, F.struct((-F.ln(chance) / weight).alias("t"), "x", "y"))
+            firsts.append(F.min(arrival).alias(str(seed)))
+        found = points.agg(*firsts).first()
+        for seed in seeds:
+            if found[str(seed)] is None:
+                raise ValueError(f"there are fewer than {k} distinct points")
+            starts[seed].append((found[str(seed)]["x"], found[str(seed)]["y"]))
+    return starts
+
+
 def _double(v: float) -> str:
     """An exact SQL double literal (``repr`` round-trips every float)."""
     return f"CAST({float(v)!r} AS DOUBLE)" if not float(v).is_integer() else f"{float(v)!r}D"

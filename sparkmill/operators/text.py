@@ -82,3 +82,33 @@ def distinct_words_estimate(df: DataFrame, text: str, rsd: float = 0.01) -> Data
         F.count(F.lit(1)).alias("n_tokens"),
         F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct"),
     )
+
+
+def pair_counts(df: DataFrame, text: str) -> DataFrame:
+    """``first_word, second_word, n``: occurrences of every two successive tokens of one text."""
+    found = df.select(tokens(F.col(text)).alias("t")).filter(F.size("t") > 1)
+    rest = F.size("t") - 1
+    pairs = F.arrays_zip(F.slice("t", 1, rest).alias("first_word"), F.slice("t", 2, rest).alias("second_word"))
+    return found.select(F.inline(pairs)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def pair_scores(counts: DataFrame) -> DataFrame:
+    """``first_word, second_word, n, score`` of the pairs that occur more often than chance would have it.
+
+    The score is the log-likelihood ratio of the pair against words that stand
+    side by side by chance.  ``counts`` is read several times.
+    """
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("a"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("b"))
+    # The total is a single row.
+    rows = counts.join(firsts, "first_word").join(seconds, "second_word").withColumn("total", F.lit(total.first()["total"]))
+
+    def whole(name: str) -> Column:
+        return F.col(name).cast("decimal(19,0)")
+
+    rows = rows.filter(whole("n") * whole("total") > whole("a") * whole("b"))
+    n, a, b, total = (F.col(c).cast("double") for c in ("n", "a", "b", "total"))
+    cells = [(n, a * b), (a - n, a * (total - b)), (b - n, (total - a) * b), (total - a - b + n, (total - a) * (total - b))]
+    score = sum((F.when(o > 0, o * F.ln(o / (e / total))).otherwise(0.0) for o, e in cells), F.lit(0.0))
+    return rows.select("first_word", "second_word", "n", (2 * score).alias("score"))

@@ -353,6 +353,17 @@ FROM ({RECORDS_SQL}) GROUP BY ALL
 """
 
 
+# Bursts of records per service, divided by pauses of more than 30 minutes.
+SERVICE_BURSTS_SQL = f"""
+SELECT service, min(received_at) AS burst_start, max(received_at) AS burst_end, count(*) AS n,
+       count(*) FILTER (WHERE label <> '{POSITIVE_LABEL}') AS n_attacks
+FROM (SELECT *, sum(new) OVER (PARTITION BY service ORDER BY received_at RANGE UNBOUNDED PRECEDING) AS burst
+      FROM (SELECT *, (received_at - lag(received_at) OVER (PARTITION BY service ORDER BY received_at) > INTERVAL 30 MINUTE)::INTEGER AS new
+            FROM ({RECORDS_SQL})))
+GROUP BY service, coalesce(burst, 0)
+"""
+
+
 # --- features, split, classification ---------------------------------------
 
 

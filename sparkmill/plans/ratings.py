@@ -557,42 +557,46 @@ FROM fr
 
 
 # --- matrix factorisation ----------------------------------------------------
+#
+# Every job takes ``blocks``, into how many parts users and movies are each cut
+# (raise it until a part fits an executor's memory), and ``reindex``, which ids
+# beyond 32 bits need.
 
 
-def _fit_70(spark: SparkSession, data_dir: str, nonnegative: bool):
+def _fit_70(spark: SparkSession, data_dir: str, nonnegative: bool, blocks: int, reindex: bool):
     split = with_split(_current(spark, data_dir))
     train, test = _train_test(split, 0.7)
-    model = recommend.als_fit(train, rank=10, reg=0.1, max_iter=10, seed=ALS_SEED, nonnegative=nonnegative)
+    model = recommend.als_fit(train, rank=10, reg=0.1, max_iter=10, seed=ALS_SEED, nonnegative=nonnegative, blocks=blocks, reindex=reindex)
     return model, test
 
 
-def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_fit(spark: SparkSession, data_dir: str, blocks: int = recommend.BLOCKS, reindex: bool = False) -> DataFrame:
     """``side, id, factors`` of a rank-10 ALS fitted to the 70% train set."""
-    model, _ = _fit_70(spark, data_dir, nonnegative=False)
+    model, _ = _fit_70(spark, data_dir, False, blocks, reindex)
     return recommend.factor_table(model)
 
 
-def als_fit_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_fit_nonnegative(spark: SparkSession, data_dir: str, blocks: int = recommend.BLOCKS, reindex: bool = False) -> DataFrame:
     """As ``als_fit`` with non-negative factors."""
-    model, _ = _fit_70(spark, data_dir, nonnegative=True)
+    model, _ = _fit_70(spark, data_dir, True, blocks, reindex)
     return recommend.factor_table(model)
 
 
-def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_predict(spark: SparkSession, data_dir: str, blocks: int = recommend.BLOCKS, reindex: bool = False) -> DataFrame:
     """``user_id, movie_id, rating, prediction`` of the scorable 30% test rows."""
-    model, test = _fit_70(spark, data_dir, nonnegative=False)
+    model, test = _fit_70(spark, data_dir, False, blocks, reindex)
     scored = recommend.als_predict(model, test)
     return scored.select(*[F.col(c).cast("bigint").alias(c) for c in KEY], "rating", F.col("prediction").cast("float"))
 
 
-def als_compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_compare_splits(spark: SparkSession, data_dir: str, blocks: int = recommend.BLOCKS, reindex: bool = False) -> DataFrame:
     """Per fraction: ``n_train, n_test, n_scored, mae`` of a rank-10 ALS."""
     split = _persisted_split(spark, data_dir)
     rows = []
     try:
         for f in FRACTIONS:
             train, test = _train_test(split, f)
-            model = recommend.als_fit(train, rank=10, reg=0.1, max_iter=10, seed=ALS_SEED)
+            model = recommend.als_fit(train, rank=10, reg=0.1, max_iter=10, seed=ALS_SEED, blocks=blocks, reindex=reindex)
             m = mean_absolute_error(recommend.als_predict(model, test), "rating", "prediction").collect()[0]
             counts = split.agg(F.count_if(F.col("h") < f).alias("tr"), F.count_if(F.col("h") >= f).alias("te")).collect()[0]
             rows.append((f, counts["tr"], counts["te"], m["n"], m["mae"]))
@@ -603,7 +607,7 @@ def als_compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tune(split: DataFrame, f: float, parallelism: int = 4) -> tuple[list[dict], int]:
+def _tune(split: DataFrame, f: float, blocks: int, reindex: bool, parallelism: int = 4) -> tuple[list[dict], int]:
     """Candidates of the non-negative ALS on the seed-12 inner split of the
     outer train set ``h < f``; returns them and the validation row count."""
     outer_train, _ = _train_test(split, f)
@@ -611,36 +615,36 @@ def _tune(split: DataFrame, f: float, parallelism: int = 4) -> tuple[list[dict],
     inner_train = inner.filter(F.col("h12") < TUNE_FRACTION).select(*KEY, "rating")
     valid = inner.filter(F.col("h12") >= TUNE_FRACTION).select(*KEY, "rating")
     candidates = recommend.tune_candidates(
-        inner_train, valid, parallelism=parallelism, max_iter=10, seed=ALS_SEED, nonnegative=True
+        inner_train, valid, parallelism=parallelism, max_iter=10, seed=ALS_SEED, nonnegative=True, blocks=blocks, reindex=reindex
     )
     return candidates, valid.count()
 
 
-def als_tune_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_tune_candidates(spark: SparkSession, data_dir: str, blocks: int = recommend.BLOCKS, reindex: bool = False) -> DataFrame:
     """``train_fraction, rank, reg, n_validation, val_mae`` of 12 candidates
     per outer split."""
     split = _persisted_split(spark, data_dir)
     rows = []
     try:
         for f in FRACTIONS:
-            candidates, n_valid = _tune(split, f)
+            candidates, n_valid = _tune(split, f, blocks, reindex)
             rows += [(f, c["rank"], c["reg"], n_valid, c["val_mae"]) for c in candidates]
     finally:
         split.unpersist()
     return spark.createDataFrame(rows, "train_fraction double, rank int, reg double, n_validation bigint, val_mae double")
 
 
-def _tuned_models(spark: SparkSession, data_dir: str):
+def _tuned_models(spark: SparkSession, data_dir: str, blocks: int, reindex: bool):
     """Per outer split: the best candidate refitted on the outer train set."""
     split = _persisted_split(spark, data_dir)
     out = []
     try:
         for f in FRACTIONS:
-            candidates, _ = _tune(split, f)
+            candidates, _ = _tune(split, f, blocks, reindex)
             best = recommend.best_candidate(candidates)
             train, test = _train_test(split, f)
             model = recommend.als_fit(
-                train, rank=best["rank"], reg=best["reg"], max_iter=10, seed=ALS_SEED, nonnegative=True
+                train, rank=best["rank"], reg=best["reg"], max_iter=10, seed=ALS_SEED, nonnegative=True, blocks=blocks, reindex=reindex
             )
             m = mean_absolute_error(recommend.als_predict(model, test), "rating", "prediction").collect()[0]
             out.append((f, best, model, m))
@@ -649,28 +653,30 @@ def _tuned_models(spark: SparkSession, data_dir: str):
     return out
 
 
-def als_tune_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_tune_report(spark: SparkSession, data_dir: str, blocks: int = recommend.BLOCKS, reindex: bool = False) -> DataFrame:
     """``train_fraction, best_rank, max_iter, best_reg, n_scored, test_mae``."""
-    rows = [(f, b["rank"], 10, b["reg"], m["n"], m["mae"]) for f, b, _, m in _tuned_models(spark, data_dir)]
+    rows = [(f, b["rank"], 10, b["reg"], m["n"], m["mae"]) for f, b, _, m in _tuned_models(spark, data_dir, blocks, reindex)]
     return spark.createDataFrame(
         rows, "train_fraction double, best_rank int, max_iter int, best_reg double, n_scored bigint, test_mae double"
     )
 
 
-def recommend_all(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+def recommend_all(spark: SparkSession, data_dir: str, n: int = TOP_N, blocks: int = recommend.BLOCKS, reindex: bool = False) -> DataFrame:
     """``user_id, rank, movie_id, score``: every user's n best movies from a
     rank-10 ALS fitted to all current ratings, rated movies included."""
     current = _current(spark, data_dir).select(*KEY, "rating")
-    model = recommend.als_fit(current, rank=10, reg=0.1, max_iter=10, seed=ALS_SEED)
+    model = recommend.als_fit(current, rank=10, reg=0.1, max_iter=10, seed=ALS_SEED, blocks=blocks, reindex=reindex)
     return recommend.recommend_all(model, n)
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, users: list[int] | None = None, n: int = TOP_N) -> DataFrame:
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, users: list[int] | None = None, n: int = TOP_N, blocks: int = recommend.BLOCKS, reindex: bool = False
+) -> DataFrame:
     """``train_fraction, user_id, rank, movie_id, score`` for the report
     users from the tuned model of each outer split."""
     wanted = spark.createDataFrame([(u,) for u in (users or REPORT_USERS)], "user_id bigint")
     parts = []
-    for f, _, model, _ in _tuned_models(spark, data_dir):
+    for f, _, model, _ in _tuned_models(spark, data_dir, blocks, reindex):
         recs = recommend.recommend_for(model, wanted, n)
         parts.append(recs.select(F.lit(f).alias("train_fraction"), "*"))
     out = parts[0]

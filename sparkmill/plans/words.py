@@ -7,12 +7,14 @@ Unicode letters, numbers and '_' (see ``sparkmill.functions.text``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmill.functions.parse import trim_chars
 from sparkmill.functions.text import tokens
 from sparkmill.operators import aggregate, text
+from sparkmill.operators.relational import top_k
 from sparkmill.session import new_run_dir
 from sparkmill.sources.tables import load_table
 from sparkmill.sources.text import read_key_values, write_key_values
@@ -180,3 +182,28 @@ FROM text_lines GROUP BY doc_name
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """``n_tokens`` exactly and ``n_distinct`` as a HyperLogLog++ estimate."""
     return text.distinct_words_estimate(_lines(spark, data_dir, "text"), "text", rsd)
+
+
+def top_word_pairs(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """``rank, first_word, second_word, n, score``: the k pairs of neighbouring words
+    that belong together most strongly, such as names and fixed phrases."""
+    counts = text.pair_counts(_lines(spark, data_dir, "text"), "text").persist(StorageLevel.MEMORY_AND_DISK)
+    scored = text.pair_scores(counts).withColumn("score", F.round("score", 3))
+    best = top_k(scored, [F.col("score").desc(), F.col("first_word"), F.col("second_word")], k).collect()
+    counts.unpersist()
+    rows = [(r["rank"], r["first_word"], r["second_word"], r["n"], r["score"]) for r in best]
+    return spark.createDataFrame(rows, "rank int, first_word string, second_word string, n bigint, score double")
+
+
+TOP_WORD_PAIRS_SQL = f"""
+WITH t AS (SELECT line_id, unnest({_TOKENS_SQL}) AS w, generate_subscripts({_TOKENS_SQL}, 1) AS i FROM text_lines),
+p AS (SELECT a.w AS first_word, b.w AS second_word, count(*) AS n FROM t a JOIN t b ON a.line_id = b.line_id AND b.i = a.i + 1 GROUP BY ALL),
+m AS (SELECT *, sum(n) OVER (PARTITION BY first_word)::DOUBLE AS a, sum(n) OVER (PARTITION BY second_word)::DOUBLE AS b, sum(n) OVER ()::DOUBLE AS t FROM p),
+s AS (SELECT first_word, second_word, n, round(2 * (
+        n * ln(n / (a * b / t)) + CASE WHEN a > n THEN (a - n) * ln((a - n) / (a * (t - b) / t)) ELSE 0 END
+        + CASE WHEN b > n THEN (b - n) * ln((b - n) / ((t - a) * b / t)) ELSE 0 END
+        + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) / ((t - a) * (t - b) / t)) ELSE 0 END), 3) AS score
+      FROM m WHERE n * t > a * b)
+SELECT row_number() OVER (ORDER BY score DESC, first_word, second_word)::INTEGER AS rank, first_word, second_word, n, score
+FROM s ORDER BY score DESC, first_word, second_word LIMIT {TOP_K}
+"""

@@ -162,3 +162,28 @@ def test_random_starts_follow_the_seed_alone(spark, sf001):
     assert {k: sum(r.n for r in rows if r.k == k) for k in (5, 8)} == {5: n_points, 8: n_points}
     assert [(r.start_x, r.start_y) for r in rows if r.k == 8] == points.random_starts(8, 0)
     assert points.random_starts(8, 0) != points.random_starts(8, 1)
+
+
+def test_spread_starts_are_distinct_points_whatever_the_row_order(spark):
+    # Two far clusters of repeated points: the second start always comes from the other one.
+    rows = [(i, float(i % 3), 0.0) for i in range(60)] + [(60 + i, 1000.0 + i % 2, 5.0) for i in range(6)]
+    table = spark.createDataFrame(rows, "point_id long, x double, y double")
+    starts = clustering.spread_starts(table, 5, list(range(8)))
+    assert starts == clustering.spread_starts(table.repartition(7).orderBy("y", "x"), 5, list(range(8)))
+    for found in starts.values():
+        assert len(set(found)) == 5 and set(found) <= {(x, y) for _, x, y in rows}
+        assert (found[0][0] < 500) != (found[1][0] < 500)
+    assert len({tuple(s) for s in starts.values()}) > 1
+    with pytest.raises(ValueError, match="distinct"):
+        clustering.spread_starts(table, 6, [0])
+
+
+def test_best_start_marks_the_cheapest_run(spark, sf001):
+    rows = points.kmeans_best_start(spark, sf001, ks=(2, 3), seeds=(0, 1, 2)).collect()
+    assert len(rows) == 3 * (2 + 3)
+    for k in (2, 3):
+        costs = {r["seed"]: r["cost"] for r in rows if r["k"] == k}
+        assert {r["seed"] for r in rows if r["k"] == k and r["is_best"]} == {min(costs, key=lambda s: (costs[s], s))}
+    cached = points.valid_points(spark, sf001)
+    ends = [(r["x"], r["y"]) for r in rows if r["k"] == 3 and r["seed"] == 1]
+    assert clustering.total_cost(cached, ends) == pytest.approx(next(r["cost"] for r in rows if r["k"] == 3 and r["seed"] == 1))

@@ -234,3 +234,19 @@ def test_ingest_can_be_repeated_over_more_ratings(spark, sf001, sf01, scratch):
     out = scratch + "/ingest-again"
     first = ratings.ingest_ratings(spark, sf001, out).count()
     assert ratings.ingest_ratings(spark, sf01, out).count() == ratings.ingest_ratings(spark, sf01).count() > first
+
+
+def test_factorisation_jobs_with_ids_beyond_32_bits(spark, sf001, scratch):
+    # The same ratings under larger ids give the same predictions.
+    far = 1 << 40
+    raw = spark.read.parquet(f"{sf001}/ratings.parquet").filter("user_id < 60")
+    for name, shift in (("near", 0), ("far", far)):
+        moved = raw.withColumns({"user_id": F.col("user_id") + shift, "movie_id": F.col("movie_id") + shift})
+        moved.write.parquet(f"{scratch}/ids-{name}/ratings.parquet")
+    scored = ratings.als_predict(spark, f"{scratch}/ids-far", blocks=3, reindex=True).collect()
+    assert scored and all(r["user_id"] > far and r["movie_id"] > far for r in scored)
+    near = ratings.als_predict(spark, f"{scratch}/ids-near", blocks=3)
+    # The split hashes the ids, so other rows are held back; both jobs score known users and movies only.
+    assert near.count() > 0
+    listed = ratings.recommend_all(spark, f"{scratch}/ids-far", n=2, blocks=2, reindex=True)
+    assert listed.agg(F.min("movie_id"), F.min("user_id")).first() > (far, far)

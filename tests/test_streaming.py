@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -50,10 +51,11 @@ def _run_twice(spark, scratch, data_dir, table, order, split_col, job, newest_fi
          f"SELECT movie_id, count(*) AS n_ratings, avg(rating)::DOUBLE AS mean_rating FROM ({ratings.CURRENT_RATINGS_SQL}) GROUP BY movie_id"),
         ("conn_log", ["line_no"], "line_no", jobs.stream_service_counts,
          f"SELECT date_trunc('hour', received_at) AS window_start, service, count(*) AS n FROM ({connections.RECORDS_SQL}) GROUP BY ALL"),
+        ("conn_log", ["line_no"], "line_no", jobs.stream_service_bursts, connections.SERVICE_BURSTS_SQL),
         ("conn_log", ["line_no"], "line_no", jobs.stream_connection_ingest,
          f"SELECT line_no, received_at, protocol_type, service, flag, label, src_bytes FROM ({connections.RECORDS_SQL})"),
     ],
-    ids=["line_count", "word_counts", "ratings_upsert", "movie_means", "service_counts", "connection_ingest"],
+    ids=["line_count", "word_counts", "ratings_upsert", "movie_means", "service_counts", "service_bursts", "connection_ingest"],
 )
 def test_restart_matches_batch(spark, scratch, odd, table, order, split_col, job, sql):
     result, _ = _run_twice(spark, scratch, odd, table, order, split_col, job)
@@ -85,6 +87,19 @@ def test_change_log_compaction_keeps_the_latest_row_per_key(spark, scratch):
     assert {tuple(r) for r in log.view(as_of=3).collect()} == {("a", 2), ("b", 1), ("c", 5)}
 
 
+def test_late_records_extend_and_join_bursts(spark, scratch):
+    # Made-up arrivals: minutes 0 and 60, then the record between them, then one exactly 30 minutes on and one later still.
+    base = os.path.join(scratch, f"bursts-{uuid.uuid4().hex[:8]}")
+    paths = jobs.StreamPaths(base + "/source", base + "/checkpoint", base + "/out")
+    seen = []
+    for minutes in ([0, 60], [30], [90, 120.1]):
+        lines = [(datetime(2025, 1, 1) + timedelta(minutes=m), ",".join(["0"] * 41 + ["normal." if m else "scan."])) for m in minutes]
+        batch = spark.createDataFrame([(i, "f", *r) for i, r in enumerate(lines)], "line_no long, file_name string, received_at timestamp, line string")
+        batch.coalesce(1).write.mode("append").parquet(paths.source)
+        seen.append(sorted((r["n"], r["n_attacks"]) for r in jobs.stream_service_bursts(spark, paths, batch.schema).collect()))
+    assert seen == [[(1, 0), (1, 1)], [(3, 1)], [(1, 0), (4, 1)]]
+
+
 def test_scores_of_a_restarted_stream_come_from_one_saved_model(spark, scratch, odd):
     log = spark.read.parquet(f"{odd}/conn_log.parquet")
     model = os.path.join(scratch, f"model-{uuid.uuid4().hex[:8]}")
