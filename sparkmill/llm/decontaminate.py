@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.llm import wordscan
+from sparkmill.llm.shared import set_aside
 
 WINDOW = 13
 SHARD_BYTES = 1 << 20
@@ -110,6 +111,10 @@ def _blocks(benchmark: DataFrame, item: str, text: str, window: int) -> Iterator
     yield TestSuffixes(ids, texts, window)
 
 
+#: Columns that ``find_passages`` adds.
+ADDED = {"n_words", "n_hit", "matches"}
+
+
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     """The rule for removal: benchmark words make up at least a twentieth of the document."""
     return (n_hit > 0) & (20 * n_hit >= n_words)
@@ -128,9 +133,8 @@ def find_passages(
     Benchmark texts are sent in blocks of bounded size; a large benchmark takes
     several searches of the same rows, whose matches are joined.
     """
-    names = {"n_words", "n_hit", "matches"}
-    if names & set(docs.columns):
-        raise ValueError(f"documents already have columns named {sorted(names & set(docs.columns))}")
+    if clash := ADDED & {c.lower() for c in docs.columns}:
+        raise ValueError(f"documents already have columns named {sorted(clash)}")
     found = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "matches": F.array().cast(MATCHES)})
     schema, at = found.schema, docs.columns.index(text)
 
@@ -166,5 +170,6 @@ def _covered(matches: list[dict]) -> int:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
+    docs, names = set_aside(docs, ADDED)
     found = find_passages(docs, benchmark, text)
-    return found.filter(~is_contaminated(F.col("n_hit"), F.col("n_words"))).select(*docs.columns)
+    return found.filter(~is_contaminated(F.col("n_hit"), F.col("n_words"))).select(*docs.columns).withColumnsRenamed(names)

@@ -18,8 +18,10 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from sparkmill.llm.shared import written
 
@@ -236,34 +238,43 @@ def _rank_table(plan: list[tuple[dict[int, int], int]]) -> dict[int, tuple[np.nd
     return {n: tuple(np.array(x, dtype=np.int64) for x in zip(*r, strict=True)) for n, r in rows.items()}
 
 
-def _ranked(pieces: DataFrame, key: str) -> DataFrame:
-    """Number the pieces of each length from 0, in the order of key and start.
-
-    Pieces are range-partitioned by length, key and start, so that a length
-    shared by most pieces still spreads over many tasks; only one count per
-    partition and length is gathered to shift the numbers.
-    """
-    place = F.monotonically_increasing_id()
-    parts = pieces.repartitionByRange("length", key, "start").sortWithinPartitions("length", key, "start")
-    parts = written(parts.withColumn("place", place), "packing").withColumn("part", F.shiftright("place", 33))
-    counts = parts.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("part", "length", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    joined = parts.join(counts, ["part", "length"])
-    return joined.withColumn("rank", F.col("place") - F.col("first") + F.col("before")).drop("part", "place", "first", "before")
-
-
-def pack(pieces: DataFrame, capacity: int = 1024, key: str = "doc_id") -> DataFrame:
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the pieces of each length within this task, in their order."""
+    part, seen = TaskContext.get().partitionId(), np.zeros(1, dtype=np.int64)
+    for batch in batches:
+        length = batch.column(1).to_numpy()
+        if not len(length):
+            continue
+        seen = np.pad(seen, (0, max(0, int(length.max()) + 1 - len(seen))))
+        order = np.argsort(length, kind="stable")
+        count = np.bincount(length, minlength=len(seen))
+        nth = np.empty(len(length), dtype=np.int64)
+        nth[order] = np.arange(len(length)) - np.repeat(np.cumsum(count) - count, count)
+        nth += seen[length]
+        seen += count
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), part, dtype=np.int32)), pa.array(nth)], names=["piece", "length", "part", "nth"])
+
+
+def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every piece a sequence and an offset there, with little padding.
 
-    ``pieces`` needs ``key``, ``start`` and ``length`` (1 to ``capacity``);
-    all other columns are carried along.  Adds ``sequence_id`` (from 0) and
-    ``offset`` (gapless from 0 in each sequence).  Equal pieces, repeated rows
-    and rows without a key are packed like any other.
+    ``pieces`` needs a ``length`` (1 to ``capacity``); all other columns are
+    carried along.  Adds ``sequence_id`` (from 0) and ``offset`` (gapless from 0
+    in each sequence), in place of columns with these names.  Equal pieces,
+    repeated rows and rows without a key are packed like any other.
+
+    Pieces are written once, numbered by length within the tasks that make them;
+    one count for each task and length then makes the numbers run through.
     """
-    pieces = written(pieces, "packing")
-    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Under one name, no column of the pieces can clash with those added here.
+    rows = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long"))
+    schema = StructType([*rows.schema.fields, StructField("part", IntegerType()), StructField("nth", LongType())])
+    numbered = written(rows.mapInArrow(_numbered, schema), "packing")
+    counts = written(numbered.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n")), "packing")
+    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     table = _rank_table(cutting_patterns(histogram, capacity))
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
 
     @F.pandas_udf("sequence_id long, offset long")
     def placed(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -278,4 +289,6 @@ def pack(pieces: DataFrame, capacity: int = 1024, key: str = "doc_id") -> DataFr
             out[1, rows] = offset[at] + nth % per[at] * value
         return pd.DataFrame({"sequence_id": out[0], "offset": out[1]})
 
-    return _ranked(pieces, key).withColumn("spot", placed("length", "rank")).select(*pieces.columns, "spot.sequence_id", "spot.offset")
+    spots = numbered.join(counts, ["part", "length"]).withColumn("spot", placed("length", F.col("nth") + F.col("before")))
+    own = [F.col("piece")[c].alias(c) for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    return spots.select(*own, "spot.sequence_id", "spot.offset")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmill.llm import wordscan
-from sparkmill.llm.shared import labelled_sample
+from sparkmill.llm.shared import labelled_sample, set_aside
 
 #: Labelled documents used for fitting, at most.
 SAMPLE_ROWS = 6_000
@@ -215,3 +215,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.score(batch.column(at)))], names=batch.schema.names)
 
     return scored.mapInArrow(score, scored.schema)
+
+
+def good_documents(docs: DataFrame, model: QualityModel, least: float, text: str = "text") -> DataFrame:
+    """The documents with a quality of at least ``least``, with their own columns."""
+    docs, names = set_aside(docs, {"quality_score"})
+    return score_quality(docs, model, text).filter(F.col("quality_score") >= least).select(*docs.columns).withColumnsRenamed(names)

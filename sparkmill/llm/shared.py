@@ -93,6 +93,19 @@ def fold_ascii(text: Column) -> Column:
     )
 
 
+def set_aside(docs: DataFrame, names: set[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with columns of the given names renamed, and the old names by the new ones."""
+    taken, moved = {c.lower() for c in docs.columns} | names, {}
+    for column in docs.columns:
+        if column.lower() in names:
+            free = column + "_"
+            while free.lower() in taken:
+                free += "_"
+            taken.add(free.lower())
+            moved[column] = free
+    return docs.withColumnsRenamed(moved), {new: old for old, new in moved.items()}
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Texts and 0/1 labels of at most ``rows`` labelled documents, chosen by a hash of their key.
 
