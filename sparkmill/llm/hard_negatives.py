@@ -87,7 +87,7 @@ class CoverTree:
         while nodes:
             level, below = [], []
             for centre, a, b, parent in nodes:
-                inside = place[a:b]
+                inside = place[a:b].copy()
                 radius = float(np.sqrt(((points[inside] - points[centre]) ** 2).sum(axis=1).max()))
                 leaf = b - a <= LEAF_ROWS or radius == 0
                 level.append((centre, radius, parent, a, b if leaf else a))
@@ -125,7 +125,8 @@ class CoverTree:
         i, size = 0, VERIFIED
         while i < len(open_) and (len(found) < k or high[open_[i]] >= -found[-1][0]):
             j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + size)))
-            rows = np.concatenate([np.arange(a[n], b[n]) for n in open_[i:j]])
+            size_of = b[open_[i:j]] - a[open_[i:j]]
+            rows = np.repeat(b[open_[i:j]] - np.cumsum(size_of), size_of) + np.arange(size_of.sum())
             rows = rows[wanted(rows)]
             score = _products(self.rows[rows], vector)
             fits = (score >= least) & (score <= most)

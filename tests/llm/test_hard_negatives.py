@@ -64,6 +64,8 @@ def test_a_tree_answers_like_a_full_comparison(leaf_rows, monkeypatch):
     ids, labels = np.arange(480), draw.integers(0, 3, 480)
     tree = hard_negatives.CoverTree(ids, labels, rows, 4)
     assert leaf_rows == 1000 or len(tree.levels) > 2
+    # A node's centre is one of its own rows, so radii follow the clusters.
+    assert leaf_rows == 1000 or tree.levels[1][1].max() < 0.6 * tree.levels[0][1][0]
     asking = rows[::40]
     ends = [(-np.inf, np.inf), (0, 300_000), (-200_000, -1), (5, 4)]
     for least, most in ends:
