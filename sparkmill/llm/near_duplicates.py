@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from sparkmill.llm import wordscan
 from sparkmill.llm.components import connected_components
-from sparkmill.llm.shared import finished, written
+from sparkmill.llm.shared import discard, finished, written
 
 SHINGLE_WORDS = 5
 SKETCH = 128
@@ -81,7 +81,7 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [s.view(np.int64) for s in _shingle_sets(batch.column(1))]
         ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
         tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(np.diff(ends).astype(np.int64)), tokens], names=["id", "bucket", "n", "tokens"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(np.diff(ends).astype(np.int64)), tokens], names=["id", "buckets", "n", "tokens"])
 
 
 def _could_link(overlap: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -179,15 +179,15 @@ def _compare(linked: Callable, most_need: int) -> Callable:
 
 
 def _in_blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deal clusters (``id``, ``root``) out to buckets; one above ``BLOCK`` rows fills several that share some anchors.
+    """Deal clusters (``id``, ``root``) out to ``buckets``; one above ``BLOCK`` rows fills several that share some anchors.
 
     Near copies are linked with an anchor, so one pass connects nearly all of them.
     """
     sized = clusters.join(sizes, "root").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
     anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(5)), F.col("size")) < ANCHORS)
     own = F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int")
-    block = F.explode(F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
-    return sized.select("id", "root", block.alias("block")).select("id", F.xxhash64("root", "block").alias("bucket"))
+    blocks = F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    return sized.select("id", F.transform(blocks, lambda block: F.xxhash64("root", block)).alias("buckets"))
 
 
 def _not_connected(clusters: DataFrame, sizes: DataFrame, links: DataFrame) -> DataFrame:
@@ -195,7 +195,8 @@ def _not_connected(clusters: DataFrame, sizes: DataFrame, links: DataFrame) -> D
 
     Rows outside the cluster's largest component meet every row; two rows inside
     it are connected already.  So the work grows with the cluster times the rows
-    outside, in blocks, and a cluster of near copies costs one more pass at most.
+    outside, in cells of ``BLOCK`` by ``BLOCK`` rows, and a cluster of near copies
+    costs one more pass at most.
     """
     known = connected_components(links).withColumnRenamed("root", "part")
     rows = clusters.join(sizes.filter(F.col("size") > BLOCK), "root").join(known, "id", "left")
@@ -203,7 +204,7 @@ def _not_connected(clusters: DataFrame, sizes: DataFrame, links: DataFrame) -> D
     parts = rows.groupBy("root", "part").agg(F.count(F.lit(1)).alias("held"))
     main = parts.groupBy("root").agg(F.max(F.struct("held", "part")).alias("main"), F.sum("held").alias("all"))
     rest = F.col("all") - F.col("main.held")
-    main = main.filter(rest > 0).select("root", F.col("main.part").alias("main"), F.ceil(2 * rest / BLOCK).cast("int").alias("down"), F.ceil(2 * F.col("all") / BLOCK).cast("int").alias("across"))
+    main = main.filter(rest > 0).select("root", F.col("main.part").alias("main"), F.ceil(rest / BLOCK).cast("int").alias("down"), F.ceil(F.col("all") / BLOCK).cast("int").alias("across"))
     rows = rows.join(main, "root").withColumn("row", F.pmod(F.xxhash64("id", F.lit(7)), F.col("down")).cast("int"))
     rows = rows.withColumn("column", F.pmod(F.xxhash64("id", F.lit(9)), F.col("across")).cast("int"))
     met = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda k: F.xxhash64("root", k, "column"))
@@ -212,31 +213,43 @@ def _not_connected(clusters: DataFrame, sizes: DataFrame, links: DataFrame) -> D
     return rows.select("id", F.explode(cells).alias("bucket"))
 
 
+def _widespread(tokens: DataFrame) -> DataFrame:
+    """The tokens that more than ``BLOCK`` rows hold."""
+    return tokens.groupBy("token").count().filter(F.col("count") > BLOCK).select("token", F.lit(True).alias("wide"))
+
+
+def _holders(tokens: DataFrame, wide: DataFrame) -> DataFrame:
+    """The ids with a widespread token, stored so that Spark knows their size when it joins them."""
+    marked = tokens.join(wide, "token", "left").groupBy("id").agg(F.max("wide").alias("wide"))
+    return written(marked.filter("wide").select("id"), "near-duplicates")
+
+
 def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows (``id``, ``bucket``) that meet, and links (``a``, ``b``) between those that widespread tokens join.
 
     Rows meet by their first tokens, or by all others where one of these is widespread.
     """
     first = sets.select("id", F.explode(F.slice("sketch", 1, FIRST)).alias("token"))
-    wide = written(first.groupBy("token").count().filter(F.col("count") > BLOCK).select("token"), "near-duplicates")
+    wide = written(_widespread(first), "near-duplicates")
     if not wide.isEmpty():
-        hit = first.join(wide, "token", "left_semi").select("id").distinct()
-        all_tokens = written(sets.join(hit, "id", "left_semi").select("id", F.explode("sketch").alias("token")), "near-duplicates")
-        more = all_tokens.groupBy("token").count().filter(F.col("count") > BLOCK).select("token")
-        wide = written(wide.union(more).distinct().withColumn("wide", F.lit(True)), "near-duplicates")
-        hit = first.join(wide, "token", "left_semi").select("id").distinct()
+        all_tokens = sets.join(_holders(first, wide), "id", "left_semi").select(F.explode("sketch").alias("token"))
+        wide = written(wide.union(_widespread(all_tokens)).distinct(), "near-duplicates")
+        hit = _holders(first, wide)
         every = sets.join(hit, "id", "left_semi").select("id", F.posexplode("sketch").alias("place", "token")).join(wide, "token", "left")
         every = written(every, "near-duplicates")
         mostly = every.groupBy("id").agg(F.count("wide").alias("n_wide"), F.count(F.lit(1)).alias("n_all"))
         # Fewer widespread tokens than a linked pair must share: another common token remains.
         mostly = mostly.filter(F.col("n_wide") >= F.least(F.lit(SKETCH_OVERLAP), F.ceil(0.75 * F.col("n_all")))).select("id", F.lit(True).alias("mostly"))
+        mostly = written(mostly, "near-duplicates")
         others = every.join(mostly, "id", "left").filter((F.col("wide").isNull()) | (F.col("mostly") & (F.col("place") < FIRST))).select("id", "token")
         first = written(first.join(hit, "id", "left_anti").unionByName(others), "near-duplicates")
+        discard(every)
     common = first.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("b")).filter("size > 1")
-    small = first.join(common.filter(F.col("size") <= BLOCK).select("token"), "token").groupBy("token").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    shared = written(first.join(common, "token"), "near-duplicates")
+    small = shared.filter(F.col("size") <= BLOCK).groupBy("token").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     # Near copies meet in many buckets with the same members, which are compared once.
     small = small.select("ids").distinct().select(F.xxhash64("ids").alias("bucket"), F.explode("ids").alias("id"))
-    joined = first.join(common.filter(F.col("size") > BLOCK), "token").select(F.col("id").alias("a"), "b").distinct()
+    joined = shared.filter(F.col("size") > BLOCK).select(F.col("id").alias("a"), "b").distinct()
     return small, joined
 
 
@@ -255,26 +268,30 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     same = ["n", "d1", "d2"]
     sets = sketched.filter("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     sets = written(sets, "near-duplicates")
+    digests = written(sketched.drop("sketch"), "near-duplicates")
+    discard(sketched)
 
     met, joined = _buckets(sets)
     met = met.join(sets.select("id", "n", F.col("sketch").alias("tokens")), "id")
     could = _compared(met, _could_link, SKETCH_OVERLAP).unionByName(joined)
     clusters = written(connected_components(could), "near-duplicates")
-    sizes = written(clusters.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "near-duplicates")
-
-    def linked(placed: DataFrame) -> DataFrame:
-        # Repeated keys with different texts take part with each text; the cluster holds them all.
-        whole = rows.join(placed, "id").select("id", "text", "bucket").mapInArrow(_whole_sets, "id long, bucket long, n long, tokens array<long>")
-        return written(_compared(whole, _links, 1 << 40), "near-duplicates")
+    firsts = written(sets.select(*same, F.col("id").alias("first")), "near-duplicates")
+    discard(sets)
 
-    links = linked(_in_blocks(clusters, sizes))
+    sizes = written(clusters.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "near-duplicates")
+    placed = written(_in_blocks(clusters, sizes), "near-duplicates")
+    # Repeated keys with different texts take part with each text; the cluster holds them all.
+    whole = rows.join(placed, "id").select("id", "text", "buckets").mapInArrow(_whole_sets, "id long, buckets array<long>, n long, tokens array<long>")
+    whole = written(whole, "near-duplicates")
+    links = written(_compared(whole.withColumn("bucket", F.explode("buckets")), _links, 1 << 40), "near-duplicates")
     if not sizes.filter(F.col("size") > BLOCK).isEmpty():
-        links = links.unionByName(linked(_not_connected(clusters, sizes, links)))
+        left = whole.join(written(_not_connected(clusters, sizes, links), "near-duplicates"), "id")
+        links = links.unionByName(written(_compared(left, _links, 1 << 40), "near-duplicates"))
     roots = connected_components(links)
 
-    named = sets.select(*same, F.col("id").alias("first")).join(roots.withColumnRenamed("id", "first"), "first", "left")
+    named = firsts.join(roots.withColumnRenamed("id", "first"), "first", "left")
     named = named.select(*same, F.coalesce("root", "first").alias("root"))
-    return sketched.drop("sketch").join(named, same, "left").select(
+    return digests.join(named, same, "left").select(
         F.col("id").cast(docs.schema[key].dataType).alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).cast(docs.schema[key].dataType).alias("component_id"),
     )

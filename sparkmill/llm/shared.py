@@ -37,8 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-#: Step tables of the operators that are running, innermost last.
-_steps: list[list[str]] = []
+#: Step tables of the operators that are running and their folders, innermost last.
+_steps: list[list[tuple[DataFrame, str]]] = []
 
 
 def _write(df: DataFrame, job: str) -> tuple[DataFrame, str]:
@@ -57,7 +57,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """
     table, path = _write(df, job)
     if _steps:
-        _steps[-1].append(path)
+        _steps[-1].append((table, path))
     return table
 
 
@@ -68,6 +68,16 @@ def _delete(df: DataFrame, paths: list[str]) -> None:
         folder.getFileSystem(conf).delete(folder, True)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete a step table of the running operator that no later step reads."""
+    for step in _steps[-1]:
+        if step[0] is table:
+            _steps[-1].remove(step)
+            _delete(table, [step[1]])
+            return
+    raise ValueError("not a step table of the running operator")
+
+
 def finished(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Write an operator's result, then delete the step tables that it wrote on the way."""
 
@@ -78,9 +88,9 @@ def finished(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             result, path = _write(operator(*args, **options), operator.__name__)
         finally:
             steps = _steps.pop()
-        _delete(result, steps)
+        _delete(result, [folder for _, folder in steps])
         if _steps:
-            _steps[-1].append(path)
+            _steps[-1].append((result, path))
         return result
 
     return run
