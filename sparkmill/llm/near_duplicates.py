@@ -235,15 +235,15 @@ def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         all_tokens = sets.join(_holders(first, wide), "id", "left_semi").select(F.explode("sketch").alias("token"))
         wide = written(wide.union(_widespread(all_tokens)).distinct(), "near-duplicates")
         hit = _holders(first, wide)
-        every = sets.join(hit, "id", "left_semi").select("id", F.posexplode("sketch").alias("place", "token")).join(wide, "token", "left")
-        every = written(every, "near-duplicates")
-        mostly = every.groupBy("id").agg(F.count("wide").alias("n_wide"), F.count(F.lit(1)).alias("n_all"))
-        # Fewer widespread tokens than a linked pair must share: another common token remains.
-        mostly = mostly.filter(F.col("n_wide") >= F.least(F.lit(SKETCH_OVERLAP), F.ceil(0.75 * F.col("n_all")))).select("id", F.lit(True).alias("mostly"))
-        mostly = written(mostly, "near-duplicates")
-        others = every.join(mostly, "id", "left").filter((F.col("wide").isNull()) | (F.col("mostly") & (F.col("place") < FIRST))).select("id", "token")
+        marked = sets.join(hit, "id", "left_semi").select("id", F.posexplode("sketch").alias("place", "token")).join(wide, "token", "left")
+        marked = marked.groupBy("id").agg(F.collect_list(F.struct("place", "token", "wide")).alias("tokens"))
+        n_wide = F.size(F.filter("tokens", lambda t: t["wide"].isNotNull()))
+        # With fewer widespread tokens than a linked pair must share, another common token remains.
+        mostly = n_wide >= F.least(F.lit(SKETCH_OVERLAP), F.ceil(0.75 * F.size("tokens")))
+        marked = marked.withColumn("mostly", mostly)
+        others = F.filter("tokens", lambda t: t["wide"].isNull() | (F.col("mostly") & (t["place"] < FIRST)))
+        others = marked.select("id", F.explode(F.transform(others, lambda t: t["token"])).alias("token"))
         first = written(first.join(hit, "id", "left_anti").unionByName(others), "near-duplicates")
-        discard(every)
     common = first.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("b")).filter("size > 1")
     shared = written(first.join(common, "token"), "near-duplicates")
     small = shared.filter(F.col("size") <= BLOCK).groupBy("token").agg(F.sort_array(F.collect_list("id")).alias("ids"))
