@@ -41,7 +41,7 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
     )
     joined = placed.join(blocks, ["conv_id", "block"])
     return joined.select(
-        "conv_id", "turn", "role", "text", "block",
+        "conv_id", "turn", "role", "text",
         F.col("h1").bitwiseXOR(F.col("p1")).alias("h1"), F.col("h2").bitwiseXOR(F.col("p2")).alias("h2"),
     )
 
@@ -75,16 +75,12 @@ def rendered_turn(role: Column, text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """Render the maximal conversations.
+    """Render the turns of the maximal conversations.
 
-    Returns ``conv_id``, ``part``, ``n_turns`` and ``text``.  A part holds up
-    to ``BLOCK_TURNS`` consecutive turns, so nearly every conversation is one
-    row with part 0, and an endless log becomes several rows of bounded size.
+    Returns ``conv_id``, ``turn`` and ``text``, one row per turn whatever the
+    length of a conversation; its texts in the order of the turns, one after
+    the other, are the rendered conversation.  Different rows with one turn
+    number give a row each.
     """
     kept = maximal_conversations(turns)
-    lines = F.sort_array(F.collect_list(F.struct("turn", "role", F.col("line"))))
-    return (
-        kept.withColumn("line", rendered_turn(F.col("role"), F.col("text")))
-        .groupBy("conv_id", F.col("block").alias("part"))
-        .agg(F.count(F.lit(1)).alias("n_turns"), F.array_join(F.transform(lines, lambda x: x["line"]), "").alias("text"))
-    )
+    return kept.select("conv_id", "turn", rendered_turn(F.col("role"), F.col("text")).alias("text"))

@@ -53,7 +53,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, rank_file: str | None =
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged conversations without the snapshots that longer ones contain, in the chat template."""
+    """The turns of logged conversations in the chat template, without snapshots that longer ones contain."""
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
 
 

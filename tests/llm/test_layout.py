@@ -89,6 +89,14 @@ def test_chats(spark, monkeypatch):
         kept = {r["conv_id"] for r in chat.format_conversations(table).collect()}
         assert kept == {2, 3, 6, 7}
     monkeypatch.setattr(chat, "BLOCK_TURNS", 1024)
-    text = {r["conv_id"]: r["text"] for r in chat.format_conversations(table).collect()}[2]
-    assert text == "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n<|im_start|>user\nc<|im_end|>\n"
+    turns = [r for r in chat.format_conversations(table).orderBy("turn").collect() if r["conv_id"] == 2]
+    assert [r["turn"] for r in turns] == [0, 1, 2]
+    assert "".join(r["text"] for r in turns) == "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n<|im_start|>user\nc<|im_end|>\n"
     assert chat.format_conversations(table.limit(0)).count() == 0
+
+
+def test_a_long_chat_has_the_same_shape(spark):
+    # Made-up chats: the second is a snapshot of the first.
+    rows = [(c, t, "user", f"turn {t}") for c, n in ((1, 2500), (2, 1500)) for t in range(n)]
+    got = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert [(r["conv_id"], r["turn"]) for r in got.orderBy("turn").collect()] == [(1, t) for t in range(2500)]
