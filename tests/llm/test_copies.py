@@ -5,8 +5,9 @@ import itertools
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from sparkmill.llm import exact_dedup, near_duplicates, repeats
+from sparkmill.llm import exact_dedup, near_duplicates, repeats, shared
 from sparkmill.llm.shared import send_package
 
 SCHEMA = "doc_id long, text string, size int"
@@ -144,3 +145,17 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (exact_dedup.exact_duplicates, near_duplicates.near_duplicates, repeats.repeated_spans):
         assert operator(empty).count() == 0
+
+
+def test_rows_without_a_match_are_not_shuffled(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.lit("text").alias("bits"))
+    keys = spark.range(0, 40_000, 100).select(F.when(F.col("id") > 0, F.col("id")).alias("k"))
+    likely, others = shared.split_by_keys(rows, keys, "k")
+    assert likely.columns == others.columns == rows.columns
+    assert likely.join(keys, "k", "left_semi").count() == 199
+    assert 200 <= likely.count() < 3_000
+    assert likely.count() + others.count() == 20_000
+    assert others.filter("k is null or k % 100 = 0").isEmpty()
+    left = shared.without_keys(rows, keys, "k")
+    # A null key equals nothing, so its row stays.
+    assert left.count() == 20_000 - 199 and left.filter("k % 100 = 0").isEmpty()
