@@ -250,3 +250,15 @@ def test_factorisation_jobs_with_ids_beyond_32_bits(spark, sf001, scratch):
     assert near.count() > 0
     listed = ratings.recommend_all(spark, f"{scratch}/ids-far", n=2, blocks=2, reindex=True)
     assert listed.agg(F.min("movie_id"), F.min("user_id")).first() > (far, far)
+
+
+def test_factorisation_jobs_take_large_ids_by_themselves(spark, sf001, scratch):
+    far = 1 << 33
+    raw = spark.read.parquet(f"{sf001}/ratings.parquet").filter("user_id < 60")
+    moved = raw.withColumns({"user_id": F.col("user_id") + far, "movie_id": F.col("movie_id") + far})
+    moved.write.parquet(f"{scratch}/ids-large/ratings.parquet")
+    ids = ratings.als_fit(spark, f"{scratch}/ids-large").agg(F.min("id"), F.count_distinct("side")).first()
+    assert ids[0] > far and ids[1] == 2
+    train = moved.filter("rating between 1 and 5").dropDuplicates(["user_id", "movie_id"])
+    assert math.isfinite(recommend.tune_candidates(train, train, ranks=(2,), regs=(0.1,), max_iter=2, seed=0)[0]["val_mae"])
+    assert not recommend.needs_index(raw, "user_id", "movie_id")
