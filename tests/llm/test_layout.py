@@ -44,6 +44,16 @@ def test_pack(docs):
     assert pieces.length.sum() > 0.97 * 128 * pieces.sequence_id.nunique()
 
 
+def test_texts_are_cut_and_packed_by_one_function_a_task(docs, monkeypatch):
+    plans, write = [], packing.written
+    monkeypatch.setattr(packing, "written", lambda df, job: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, job))
+    packed = packing.packed_texts(docs, RANKS, 128)
+    assert plans[0].count("MapInArrow") == 1
+    by_steps = packing.pack(packing.token_pieces(docs, RANKS, 128), 128)
+    assert packed.schema == by_steps.schema
+    assert sorted(map(str, packed.collect())) == sorted(map(str, by_steps.collect()))
+
+
 def test_cutting_patterns_use_every_piece_once():
     rng = random.Random(1)
     for n in (1, 3, 40, 400):
