@@ -262,3 +262,27 @@ def test_factorisation_jobs_take_large_ids_by_themselves(spark, sf001, scratch):
     train = moved.filter("rating between 1 and 5").dropDuplicates(["user_id", "movie_id"])
     assert math.isfinite(recommend.tune_candidates(train, train, ranks=(2,), regs=(0.1,), max_iter=2, seed=0)[0]["val_mae"])
     assert not recommend.needs_index(raw, "user_id", "movie_id")
+
+
+@pytest.fixture(scope="module")
+def mixed_ids(spark, sf001, scratch):
+    """Ratings with small ids and with ids beyond 32 bits."""
+    far, folder = 1 << 33, f"{scratch}/ids-mixed"
+    raw = spark.read.parquet(f"{sf001}/ratings.parquet").filter("user_id < 60")
+    user = F.when(F.col("user_id") > 12, F.col("user_id") + far).otherwise(F.col("user_id"))
+    raw.withColumns({"user_id": user, "movie_id": F.col("movie_id") + far}).write.parquet(f"{folder}/ratings.parquet")
+    return folder
+
+
+def _split_70(spark, folder):
+    return ratings._train_test(ratings.with_split(ratings.current_ratings(ratings._raw(spark, folder))), 0.7)
+
+
+def _has_factors_for_every_id(spark, folder, factors):
+    train, _ = _split_70(spark, folder)
+    for side, column in (("user", "user_id"), ("movie", "movie_id")):
+        assert sorted(factors[factors.side == side].id) == sorted(r[0] for r in train.select(column).distinct().collect())
+
+
+def test_factors_of_ids_beyond_32_bits(spark, mixed_ids):
+    _has_factors_for_every_id(spark, mixed_ids, ratings.als_fit(spark, mixed_ids).toPandas())
