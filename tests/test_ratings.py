@@ -286,3 +286,9 @@ def _has_factors_for_every_id(spark, folder, factors):
 
 def test_factors_of_ids_beyond_32_bits(spark, mixed_ids):
     _has_factors_for_every_id(spark, mixed_ids, ratings.als_fit(spark, mixed_ids).toPandas())
+
+
+def test_nonnegative_factors_of_ids_beyond_32_bits(spark, mixed_ids):
+    factors = ratings.als_fit_nonnegative(spark, mixed_ids).toPandas()
+    _has_factors_for_every_id(spark, mixed_ids, factors)
+    assert all(min(f) >= 0 for f in factors.factors)
