@@ -292,3 +292,11 @@ def test_nonnegative_factors_of_ids_beyond_32_bits(spark, mixed_ids):
     factors = ratings.als_fit_nonnegative(spark, mixed_ids).toPandas()
     _has_factors_for_every_id(spark, mixed_ids, factors)
     assert all(min(f) >= 0 for f in factors.factors)
+
+
+def test_predictions_for_ids_beyond_32_bits(spark, mixed_ids):
+    train, test = _split_70(spark, mixed_ids)
+    scored = ratings.als_predict(spark, mixed_ids).collect()
+    want = ratings._scorable(test, train).select(*ratings.KEY, "rating").collect()
+    assert want and sorted((r["user_id"], r["movie_id"], r["rating"]) for r in scored) == sorted(tuple(r) for r in want)
+    assert all(math.isfinite(r["prediction"]) for r in scored)
