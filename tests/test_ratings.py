@@ -300,3 +300,9 @@ def test_predictions_for_ids_beyond_32_bits(spark, mixed_ids):
     want = ratings._scorable(test, train).select(*ratings.KEY, "rating").collect()
     assert want and sorted((r["user_id"], r["movie_id"], r["rating"]) for r in scored) == sorted(tuple(r) for r in want)
     assert all(math.isfinite(r["prediction"]) for r in scored)
+
+
+def test_compared_splits_of_ids_beyond_32_bits(spark, mixed_ids):
+    counts = ["train_fraction", "n_train", "n_test", "n_scored"]
+    got, want = (job(spark, mixed_ids).select(*counts).collect() for job in (ratings.als_compare_splits, ratings.baseline_mae))
+    assert got == want and all(r["n_scored"] > 0 for r in got)
