@@ -306,3 +306,10 @@ def test_compared_splits_of_ids_beyond_32_bits(spark, mixed_ids):
     counts = ["train_fraction", "n_train", "n_test", "n_scored"]
     got, want = (job(spark, mixed_ids).select(*counts).collect() for job in (ratings.als_compare_splits, ratings.baseline_mae))
     assert got == want and all(r["n_scored"] > 0 for r in got)
+
+
+def test_recommended_ids_beyond_32_bits(spark, mixed_ids):
+    current = ratings.current_ratings(ratings._raw(spark, mixed_ids)).toPandas()
+    listed = ratings.recommend_all(spark, mixed_ids).toPandas()
+    assert set(listed.user_id) == set(current.user_id) and set(listed.movie_id) <= set(current.movie_id)
+    assert (listed.groupby("user_id").movie_id.nunique() == min(12, current.movie_id.nunique())).all()
