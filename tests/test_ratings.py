@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pytest
@@ -313,3 +314,15 @@ def test_recommended_ids_beyond_32_bits(spark, mixed_ids):
     listed = ratings.recommend_all(spark, mixed_ids).toPandas()
     assert set(listed.user_id) == set(current.user_id) and set(listed.movie_id) <= set(current.movie_id)
     assert (listed.groupby("user_id").movie_id.nunique() == min(12, current.movie_id.nunique())).all()
+
+
+@pytest.fixture
+def small_grid(monkeypatch):
+    monkeypatch.setattr(recommend, "tune_candidates", partial(recommend.tune_candidates, ranks=(2,), regs=(0.1, 2.0)))
+
+
+def test_tune_report_on_ids_beyond_32_bits(spark, mixed_ids, small_grid):
+    got = ratings.als_tune_report(spark, mixed_ids).collect()
+    want = ratings.baseline_mae(spark, mixed_ids).collect()
+    assert [(r["train_fraction"], r["n_scored"]) for r in got] == [(r["train_fraction"], r["n_scored"]) for r in want]
+    assert all(math.isfinite(r["test_mae"]) for r in got)
