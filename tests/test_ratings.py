@@ -326,3 +326,9 @@ def test_tune_report_on_ids_beyond_32_bits(spark, mixed_ids, small_grid):
     want = ratings.baseline_mae(spark, mixed_ids).collect()
     assert [(r["train_fraction"], r["n_scored"]) for r in got] == [(r["train_fraction"], r["n_scored"]) for r in want]
     assert all(math.isfinite(r["test_mae"]) for r in got)
+
+
+def test_recommendations_for_users_among_ids_beyond_32_bits(spark, mixed_ids, small_grid):
+    listed = ratings.recommend_for_users(spark, mixed_ids).toPandas()
+    assert set(zip(listed.train_fraction, listed.user_id)) == {(f, u) for f in (0.7, 0.9) for u in (10, 12)}
+    assert (listed.groupby(["train_fraction", "user_id"]).movie_id.nunique() == 12).all() and listed.movie_id.min() > 1 << 33
